@@ -97,3 +97,62 @@ def style_literal(style: Column | str) -> Column:
     Quotes inside a code are not escaped; a null code reads as ''.
     """
     return F.concat(F.lit("'"), text_or_empty(style), F.lit("',"))
+
+
+# Reference SQL (DuckDB, tables as views under their names): one row per
+# distinct (sku_id, store_id); rows equal in those two are copies.
+def _squeezed(x: str) -> str:
+    return f"replace(replace(upper({x}), '/', ''), '_', '')"
+
+
+NORMALIZE_SIZE_SQL = f"""
+SELECT DISTINCT sku_id, store_id, siz,
+       CASE WHEN siz IS NULL OR rtrim({_squeezed('siz')}) = 'NA' THEN 'One Size'
+            ELSE {_squeezed('siz')} END AS size
+FROM pos_tickets
+"""
+
+NORMALIZE_COLOR_SQL = f"""
+SELECT DISTINCT sku_id, store_id, attr1,
+       CASE WHEN attr1 IS NULL OR rtrim({_squeezed('attr1')}) = 'NA' THEN ''
+            ELSE {_squeezed('attr1')} END AS color
+FROM pos_tickets
+"""
+
+NORMALIZE_BARCODES_SQL = """
+WITH t AS (SELECT DISTINCT sku_id, store_id, lookup FROM pos_tickets)
+SELECT t.sku_id, t.store_id, coalesce(substr(rtrim(l.lookup), 1, 30), '') AS upc,
+       substr(rtrim(t.lookup), 1, 30) AS primary_barcode
+FROM t LEFT JOIN sku_lookups l ON l.sku_id = t.sku_id AND l.typ = 1
+"""
+
+QUOTE_LABELS_SQL = """
+SELECT DISTINCT sku_id, store_id, '"' || coalesce(brand, '') || '"' AS brand_q,
+       '"' || coalesce(of6, '') || '"' AS vendor_q
+FROM pos_tickets
+"""
+
+ITEM_TYPE_CASE = """CASE
+  WHEN upper(typ) LIKE '%SOCKS%' OR upper(typ) LIKE '%INSOL%' THEN '2'
+  WHEN upper(rtrim(of2)) = 'FOOT' THEN '1'
+  WHEN upper(typ) LIKE 'BOTDEN%' OR upper(typ) LIKE 'BOTND%' THEN '5'
+  WHEN upper(rtrim(of2)) = 'APPAR' THEN '3'
+  ELSE '4' END"""
+
+CLASSIFY_ITEM_TYPE_SQL = f"""
+SELECT DISTINCT sku_id, store_id, typ, of2, {ITEM_TYPE_CASE} AS item_type FROM pos_tickets
+"""
+
+ESCAPE_DESCRIPTION_SQL = """
+SELECT DISTINCT sku_id, store_id, replace(description, '"', '""') AS description_csv FROM stock_report
+"""
+
+FORMAT_PRICE_SQL = """
+SELECT DISTINCT sku_id, store_id, CAST(CAST(price AS DECIMAL(18,2)) AS VARCHAR) AS retail_price
+FROM stock_report
+"""
+
+FORMAT_RECEIVED_DATE_SQL = """
+SELECT DISTINCT sku_id, store_id, coalesce(strftime(first_rcvd, '%m/%d/%Y'), '########') AS first_rcvd_text
+FROM stock_report
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.formats import (
     classify_item_type as item_type_of,
     escape_description as escape_quotes,
@@ -452,3 +453,66 @@ def stream_unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return stock_stream.current_unlisted_stock(spark, changelog)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names, stating
+# what the jobs above return (where SQL can state it exactly).
+
+CLEAN_PRODUCT_NAME_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, {sql.clean_name('name')} AS clean_name FROM runs WHERE is_header
+"""
+
+TOKENIZE_NAME_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, {sql.tokens(sql.clean_name('name'))} AS tokens FROM runs WHERE is_header
+"""
+
+PARSE_KEYWORDS_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, {sql.keywords('search_keywords')} AS keywords FROM runs WHERE is_header
+"""
+
+BUILD_SEARCH_KEYWORDS_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, {sql.search_keywords('search_keywords', 'product', 'name')} AS search_keywords
+FROM runs WHERE is_header
+"""
+
+BUILD_VARIANT_OPTIONS_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, {sql.options('color', 'size', 'width', 'header_item_type')} AS options
+FROM runs WHERE NOT is_header AND NOT {sql.blank('primary_barcode')}
+"""
+
+OVERRIDE_VARIANT_PRICE_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no,
+       CASE WHEN run_start IS NOT NULL AND lower(coalesce(price, '')) = lower(coalesce(header_price, ''))
+            THEN '' ELSE coalesce(price, '') END AS price
+FROM runs WHERE NOT is_header AND NOT {sql.blank('primary_barcode')}
+"""
+
+READ_KEY_LIST_SQL = f"""
+SELECT request_id, line_no, kind, line_text FROM request_keys WHERE NOT {sql.blank('line_text')}
+"""
+
+EXTRACT_UNLISTED_STYLES_SQL = f"""
+SELECT seq, {', '.join(extract.STAGING_COLUMNS)} FROM ({extract.extract_sql(
+    "SELECT DISTINCT 0 AS request_id, lower(rtrim(product)) AS k FROM (" + audit.UNLISTED_STOCK_SQL
+    + ") WHERE NOT " + sql.blank('product'))})
+"""
+
+AUDIT_UNLISTED_FROM_BARCODES_SQL = audit.unlisted_stock_sql(listing.REGISTER_LISTED_STYLES_SQL)
+
+PUBLISH_CATALOG_SQL = f"""
+WITH staged AS ({extract.EXTRACT_STAGING_SQL}),
+staged_files AS (
+  SELECT CAST(request_id AS VARCHAR) AS file_name, seq + 1 AS rec_no,
+         {', '.join(f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in extract.STAGING_COLUMNS)}
+  FROM staged),
+imported AS ({importer.build_import_sql('staged_files')})
+SELECT CAST(file_name AS BIGINT) AS request_id, pos, rec_no, {', '.join(importer.IMPORT_COLUMNS)}
+FROM imported
+"""

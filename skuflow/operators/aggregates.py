@@ -69,3 +69,30 @@ def pick_style_representative(
         .agg(F.min(order).alias("_best"))
     )
     return best.select(*group_cols, *[F.col(f"_best.c_{c}").alias(c) for c in carry])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the aggregates.
+IN_STOCK_GROUPS_SQL = """
+SELECT min(of2) AS of2, min(dept) AS dept, min(typ) AS typ, min(subtyp_1) AS subtyp_1,
+       min(brand) AS brand, min(style) AS style, min(description) AS description,
+       price, min(of1) AS of1, first_rcvd
+FROM stock_report
+GROUP BY lower(rtrim(of2)), lower(rtrim(dept)), lower(rtrim(typ)), lower(rtrim(subtyp_1)),
+         lower(rtrim(brand)), lower(rtrim(style)), lower(rtrim(description)), lower(rtrim(of1)),
+         price, first_rcvd
+HAVING sum(qoh) > 0
+"""
+
+DISTINCT_STYLES_SQL = """
+SELECT min(style) AS style FROM pos_tickets WHERE style IS NOT NULL GROUP BY lower(rtrim(style))
+"""
+
+PICK_STYLE_REPRESENTATIVE_SQL = """
+SELECT style, sku_id, store_id, description, price FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY lower(rtrim(style))
+           ORDER BY lower(rtrim(description)) NULLS FIRST, price NULLS FIRST,
+                    sku_id NULLS FIRST, store_id NULLS FIRST) AS rn
+  FROM pos_tickets WHERE style IS NOT NULL)
+WHERE rn = 1
+"""

@@ -54,3 +54,19 @@ def department_condition(pattern: str = IMPULSE_PATTERN, dept_col: str = "dept")
 def exclude_departments(df: DataFrame, pattern: str = IMPULSE_PATTERN) -> DataFrame:
     """Drop rows whose department matches the pattern; a null department drops too."""
     return df.where(department_condition(pattern))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the filters.
+FILTER_STORE_SQL = "SELECT * FROM pos_tickets WHERE store_id = 1"
+
+FILTER_ACTIVE_SQL = "SELECT * FROM pos_styles WHERE lower(rtrim(status_finish)) = 'n'"
+
+EXCLUDE_SEASONS_SQL = """
+SELECT sku_id, store_id, of1 FROM stock_report
+WHERE of1 IS NOT NULL AND lower(rtrim(of1)) NOT IN ('nstock', 'disco', 'so', '')
+"""
+
+EXCLUDE_DEPARTMENTS_SQL = """
+SELECT sku_id, store_id, dept FROM stock_report
+WHERE dept IS NOT NULL AND lower(dept) NOT LIKE '%impulse%'
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.text import key
 from skuflow.operators.filters import filter_active
 
@@ -139,3 +140,51 @@ def assign_shipping_profile(
     for c, default in DEFAULT_PROFILE.items():
         out = out.withColumn(f"{prefix}{c}", F.coalesce(F.col(f"_p_{c}"), F.lit(default)).cast("int"))
     return out.drop("_pt", *[f"_p_{c}" for c in DEFAULT_PROFILE])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the joins.
+JOIN_STYLES_SQL = """
+WITH t AS (SELECT DISTINCT sku_id, store_id, style_id FROM pos_tickets)
+SELECT t.sku_id, t.store_id, t.style_id, s.style AS master_style,
+       s.description AS master_description, s.status_finish
+FROM t JOIN pos_styles s ON s.style_id = t.style_id
+"""
+
+ATTACH_UPCS_SQL = """
+WITH t AS (SELECT DISTINCT sku_id, store_id FROM pos_tickets)
+SELECT t.sku_id, t.store_id, l.lookup AS upc
+FROM t LEFT JOIN sku_lookups l ON l.sku_id = t.sku_id AND l.typ = 1
+"""
+
+RESTRICT_TO_KEYS_SQL = f"""
+WITH k AS ({sql.request_keys_of('style')}),
+     t AS (SELECT DISTINCT sku_id, store_id, style FROM pos_tickets)
+SELECT DISTINCT k.request_id, t.sku_id, t.store_id
+FROM t JOIN k ON {sql.key('t.style')} = k.k
+"""
+
+EXCLUDE_LISTED_SQL = """
+SELECT sku_id, store_id, style FROM stock_report s
+WHERE (SELECT count(*) FROM listed_styles) = 0
+   OR ((SELECT count(*) FROM listed_styles WHERE listed_style IS NULL) = 0
+       AND s.style IS NOT NULL
+       AND lower(rtrim(s.style)) NOT IN (SELECT lower(rtrim(listed_style)) FROM listed_styles))
+"""
+
+REQUIRE_ACTIVE_STYLE_SQL = """
+SELECT sku_id, store_id, style, description FROM stock_report s
+WHERE EXISTS (SELECT 1 FROM pos_styles p
+              WHERE lower(rtrim(p.status_finish)) = 'n'
+                AND lower(rtrim(p.style)) = lower(rtrim(s.style))
+                AND lower(rtrim(p.description)) = lower(rtrim(s.description)))
+"""
+
+ASSIGN_SHIPPING_PROFILE_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT r.file_name, r.rec_no, coalesce(r.item_type, '') AS item_type,
+       coalesce(p.tax_class, 0) AS tax_class, coalesce(p.weight, 5) AS weight,
+       coalesce(p.width, 10) AS width, coalesce(p.height, 8) AS height,
+       coalesce(p.depth, 6) AS depth, p.item_type IS NOT NULL AS known
+FROM runs r LEFT JOIN shipping_profiles p ON lower(coalesce(r.item_type, '')) = lower(p.item_type)
+WHERE r.is_header
+"""

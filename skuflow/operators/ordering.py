@@ -99,3 +99,24 @@ def order_audit(stock: DataFrame) -> DataFrame:
     """Global position of each stock row in audit order; SKU and store break ties."""
     order = audit_sort_order() + [F.col("sku_id").asc_nulls_first(), F.col("store_id").asc_nulls_first()]
     return number_rows(stock, order, name="pos")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the orders.
+ORDER_AUDIT_SQL = """
+SELECT row_number() OVER (
+         ORDER BY lower(rtrim(brand)) NULLS FIRST, lower(rtrim(of1)) NULLS FIRST,
+                  lower(rtrim(style)) NULLS FIRST, sku_id NULLS FIRST, store_id NULLS FIRST) AS pos,
+       sku_id, store_id
+FROM stock_report
+"""
+
+ORDER_STAGING_SQL = """
+SELECT file_name, rec_no, row_number() OVER (
+         PARTITION BY file_name
+         ORDER BY lower(rtrim(coalesce(brand, ''))), lower(rtrim(coalesce(product, ''))),
+                  lower(rtrim(coalesce(color, ''))), lower(rtrim(coalesce(size, ''))),
+                  lower(rtrim(coalesce(width, ''))),
+                  try_cast(row_priority AS DOUBLE) DESC NULLS LAST,
+                  coalesce(primary_barcode, ''), coalesce(upc, ''), rec_no) AS pos
+FROM staging_rows
+"""

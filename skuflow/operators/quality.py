@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.text import is_blank, key
 from skuflow.operators.filters import DEFAULT_STORE, active_condition, filter_active, filter_store
 from skuflow.operators.joins import UPC_LOOKUP_TYPE
@@ -126,3 +127,60 @@ def barcode_request_misses(
         .join(served, "_k", "left_anti")
         .select("request_id", "line_text", "lines")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports.
+UPC_FANOUT_SKUS_SQL = """
+SELECT sku_id, count(DISTINCT lower(rtrim(lookup))) AS upc_count
+FROM sku_lookups
+WHERE typ = 1 AND lookup IS NOT NULL AND sku_id IN (SELECT sku_id FROM pos_tickets)
+GROUP BY sku_id HAVING count(DISTINCT lower(rtrim(lookup))) >= 2
+"""
+
+SHARED_UPCS_SQL = f"""
+SELECT min(lookup) AS upc, count(DISTINCT sku_id) AS sku_count
+FROM sku_lookups WHERE typ = 1 AND NOT {sql.blank('lookup')}
+GROUP BY lower(rtrim(lookup)) HAVING count(DISTINCT sku_id) >= 2
+"""
+
+STYLE_CODE_COLLISIONS_SQL = """
+SELECT min(style) AS style, count(DISTINCT style_id) AS style_count,
+       count(DISTINCT CASE WHEN lower(rtrim(status_finish)) = 'n' THEN style_id END) AS active_count
+FROM pos_styles WHERE style IS NOT NULL
+GROUP BY lower(rtrim(style)) HAVING count(DISTINCT style_id) >= 2
+"""
+
+MULTI_PRICE_STYLES_SQL = f"""
+WITH e AS ({sql.ELIGIBLE_TICKETS})
+SELECT min(style) AS style, count(DISTINCT price) AS price_count,
+       min(price) AS min_price, max(price) AS max_price
+FROM e WHERE style IS NOT NULL
+GROUP BY lower(rtrim(style)) HAVING count(DISTINCT price) >= 2
+"""
+
+UNBARCODED_SKUS_SQL = f"""
+WITH e AS ({sql.ELIGIBLE_TICKETS})
+SELECT sku_id, min(style) AS style FROM e WHERE {sql.blank('lookup')} GROUP BY sku_id
+"""
+
+
+def _requested_sql(kind: str) -> str:
+    return f"""
+  SELECT request_id, {sql.key('line_text')} AS k, min(line_text) AS line_text, count(*) AS lines
+  FROM request_keys WHERE kind = '{kind}' AND NOT {sql.blank('line_text')}
+  GROUP BY request_id, {sql.key('line_text')}"""
+
+
+STYLE_REQUEST_MISSES_SQL = f"""
+WITH e AS ({sql.ELIGIBLE_TICKETS}), r AS ({_requested_sql('style')})
+SELECT request_id, line_text, lines FROM r
+WHERE r.k NOT IN (SELECT {sql.key('style')} FROM e WHERE style IS NOT NULL)
+"""
+
+BARCODE_REQUEST_MISSES_SQL = f"""
+WITH r AS ({_requested_sql('barcode')})
+SELECT request_id, line_text, lines FROM r
+WHERE NOT EXISTS (
+  SELECT 1 FROM pos_tickets t JOIN pos_styles s ON s.style_id = t.style_id
+  WHERE t.store_id = 1 AND {sql.active('s.status_finish')} AND {sql.key('t.lookup')} = r.k)
+"""

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.text import is_blank
 
 RUN_BLOCK_ROWS = 1 << 16
@@ -152,3 +153,26 @@ def position_in_file(
         .withColumn(name, (F.col("_local") + F.col("_before")).cast("long"))
         .drop("_local", "_before")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the runs.
+SEGMENT_PRODUCT_RUNS_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, run_start, is_header FROM runs
+"""
+
+INHERIT_HEADER_VALUES_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, header_price, header_item_type FROM runs
+"""
+
+DROP_UNBARCODED_VARIANTS_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, is_header FROM runs
+WHERE is_header OR NOT {sql.blank('primary_barcode')}
+"""
+
+VALIDATE_STAGING_FILES_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, first_bad_rec_no FROM bad_files
+"""

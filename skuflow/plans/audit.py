@@ -80,15 +80,27 @@ def find_unlisted_stock(
     return sheet
 
 
-# The same worksheet in SQL over views named after the tables (stock_report,
-# pos_styles, listed_styles); it states what find_unlisted_stock returns.
-UNLISTED_STOCK_SQL = """
-WITH kept AS (
+# Reference SQL (DuckDB, tables as views under their names) for the audit.
+_WORKSHEET_SELECT = """
+SELECT of2 AS mkt_group, dept, typ AS product_type, subtyp_1 AS subtype_1, brand,
+       style AS product, replace(description, '"', '""') AS description,
+       CAST(CAST(price AS DECIMAL(18,2)) AS VARCHAR) AS retail_price, of1 AS season,
+       coalesce(strftime(first_rcvd, '%m/%d/%Y'), '########') AS first_rcvd,
+       '' AS added, '' AS needs_description, '' AS needs_photo, '' AS notes
+FROM {source}
+"""
+
+
+def unlisted_stock_sql(listed_sql: str = "SELECT listed_style FROM listed_styles") -> str:
+    """The worksheet with the listed set given by ``listed_sql``."""
+    return f"""
+WITH listed AS ({listed_sql}),
+kept AS (
   SELECT s.* FROM stock_report s
-  WHERE ((SELECT count(*) FROM listed_styles) = 0
-         OR ((SELECT count(*) FROM listed_styles WHERE listed_style IS NULL) = 0
+  WHERE ((SELECT count(*) FROM listed) = 0
+         OR ((SELECT count(*) FROM listed WHERE listed_style IS NULL) = 0
              AND s.style IS NOT NULL
-             AND lower(rtrim(s.style)) NOT IN (SELECT lower(rtrim(listed_style)) FROM listed_styles)))
+             AND lower(rtrim(s.style)) NOT IN (SELECT lower(rtrim(listed_style)) FROM listed)))
     AND s.of1 IS NOT NULL AND lower(rtrim(s.of1)) NOT IN ('nstock', 'disco', 'so', '')
     AND s.dept IS NOT NULL AND lower(s.dept) NOT LIKE '%impulse%'
     AND EXISTS (SELECT 1 FROM pos_styles p
@@ -105,10 +117,9 @@ WITH kept AS (
            lower(rtrim(of1)), price, first_rcvd
   HAVING sum(qoh) > 0
 )
-SELECT of2 AS mkt_group, dept, typ AS product_type, subtyp_1 AS subtype_1, brand,
-       style AS product, replace(description, '"', '""') AS description,
-       CAST(CAST(price AS DECIMAL(18,2)) AS VARCHAR) AS retail_price, of1 AS season,
-       coalesce(strftime(first_rcvd, '%m/%d/%Y'), '########') AS first_rcvd,
-       '' AS added, '' AS needs_description, '' AS needs_photo, '' AS notes
-FROM g
-"""
+{_WORKSHEET_SELECT.format(source="g")}"""
+
+
+UNLISTED_STOCK_SQL = unlisted_stock_sql()
+
+AUDIT_WORKSHEET_ROWS_SQL = _WORKSHEET_SELECT.format(source="stock_report")

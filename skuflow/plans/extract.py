@@ -21,6 +21,7 @@ from skuflow.functions.formats import (
     normalize_size,
     quote_label,
 )
+from skuflow.functions import sql
 from skuflow.functions.text import is_blank, key
 from skuflow.operators.aggregates import pick_style_representative
 from skuflow.operators.filters import (
@@ -174,3 +175,68 @@ def extract_styles(
         .distinct()
     )
     return extract_for_keys(tickets, styles, sku_lookups, keys, store_id).drop("request_id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the extract.
+_HEADER_SELECT = f"""
+    style AS product, '' AS search_keywords, description AS name, {sql.price_text('price')} AS price,
+    {sql.item_type_of('typ', 'of2')} AS item_type, '' AS upc, '' AS primary_barcode, '' AS size,
+    '' AS width, '' AS color, {sql.quoted('brand')} AS brand, {sql.quoted('of6')} AS pref_vendor,
+    1 AS row_priority"""
+
+_VARIANT_SELECT = f"""
+    b.style AS product, '' AS search_keywords, '' AS name, {sql.price_text('b.price')} AS price,
+    '' AS item_type, coalesce({sql.barcode('l.lookup')}, '') AS upc,
+    {sql.barcode('b.lookup')} AS primary_barcode, {sql.size_of('b.siz')} AS size,
+    coalesce(b.attr2, '') AS width, {sql.color_of('b.attr1')} AS color,
+    {sql.quoted('b.brand')} AS brand, {sql.quoted('b.of6')} AS pref_vendor, 0 AS row_priority"""
+
+_REPRESENTATIVE_ORDER = (
+    f"{sql.key('description')} NULLS FIRST, price NULLS FIRST, sku_id NULLS FIRST, store_id NULLS FIRST"
+)
+
+STAGING_HEADER_ROWS_SQL = f"""
+WITH e AS ({sql.ELIGIBLE_TICKETS}),
+     h AS (SELECT *, row_number() OVER (PARTITION BY {sql.key('style')} ORDER BY {_REPRESENTATIVE_ORDER}) AS rn
+           FROM e WHERE style IS NOT NULL)
+SELECT {_HEADER_SELECT} FROM h WHERE rn = 1
+"""
+
+STAGING_VARIANT_ROWS_SQL = f"""
+WITH e AS ({sql.ELIGIBLE_TICKETS})
+SELECT {_VARIANT_SELECT}
+FROM e b LEFT JOIN sku_lookups l ON l.sku_id = b.sku_id AND l.typ = 1
+"""
+
+UNION_STAGING_SQL = f"""
+SELECT * FROM ({STAGING_HEADER_ROWS_SQL}) UNION ALL SELECT * FROM ({STAGING_VARIANT_ROWS_SQL})
+"""
+
+_SEQ_ORDER = ", ".join(
+    [f"{sql.key(c)} NULLS FIRST" for c in ("brand", "product", "color", "size", "width")]
+    + ["row_priority DESC NULLS LAST"]
+    + [f"{c} NULLS FIRST" for c in STAGING_COLUMNS if c != "row_priority"]
+)
+
+
+def extract_sql(keys_sql: str) -> str:
+    """The extract for (request_id, k) keys given by ``keys_sql``."""
+    return f"""
+WITH e AS ({sql.ELIGIBLE_TICKETS}),
+     keys AS ({keys_sql}),
+     base AS (SELECT k.request_id, e.* FROM e JOIN keys k ON {sql.key('e.style')} = k.k),
+     h AS (SELECT *, row_number() OVER (
+             PARTITION BY request_id, {sql.key('style')} ORDER BY {_REPRESENTATIVE_ORDER}) AS rn
+           FROM base),
+     staged AS (
+       SELECT request_id, {_HEADER_SELECT} FROM h WHERE rn = 1
+       UNION ALL
+       SELECT b.request_id, {_VARIANT_SELECT}
+       FROM base b LEFT JOIN sku_lookups l ON l.sku_id = b.sku_id AND l.typ = 1)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY {_SEQ_ORDER}) AS seq,
+       {', '.join(STAGING_COLUMNS)}
+FROM staged
+"""
+
+
+EXTRACT_STAGING_SQL = extract_sql(sql.request_keys_of("style"))

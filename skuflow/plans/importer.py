@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.text import (
     build_search_keywords,
     build_variant_options,
@@ -223,3 +224,107 @@ def import_variant_rows(staging: DataFrame) -> DataFrame:
     """Variant rows of the valid files: file_name, rec_no, 23 import columns."""
     rows = import_rows(staging_runs(staging), None)
     return rows.where(F.col("item") == F.lit("Variant")).select("file_name", "rec_no", *IMPORT_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the import.
+def _fill_sql(source: str) -> str:
+    cols = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in STAGING_COLUMNS)
+    return f"SELECT file_name, rec_no, {cols} FROM {source}"
+
+
+def _pick(product: str, variant: str) -> str:
+    return f"CASE WHEN r.is_header THEN {product} ELSE {variant} END"
+
+
+def import_rows_sql(source: str = "staging_rows") -> str:
+    """CTEs ending in ``import_rows``: the unnumbered import rows of the valid
+    files of the staging rows in ``source``."""
+    override = (
+        "CASE WHEN r.run_start IS NOT NULL AND lower(r.price) = lower(coalesce(r.header_price, '')) "
+        "THEN '' ELSE r.price END"
+    )
+    values = {
+        "item": _pick("'Product'", "'Variant'"),
+        "id": "''",
+        "name": _pick(sql.strip("r.name"), "''"),
+        "type": _pick("'physical'", "''"),
+        "sku": _pick("r.product", "r.primary_barcode"),
+        "options": _pick("''", sql.options("r.color", "r.size", "r.width", "r.header_item_type")),
+        "inventory": _pick("'variant'", "''"),
+        "current_stock": _pick("'0'", "''"),
+        "price": _pick("r.price", override),
+        "search_keywords": _pick(sql.search_keywords("r.search_keywords", "r.product", "r.name"), "''"),
+        "upc_ean": _pick("''", "r.upc"),
+        "free_shipping": "'False'",
+        "fixed_shipping_cost": _pick("'0'", "''"),
+        "weight": _pick("CAST(coalesce(p.weight, 5) AS VARCHAR)", "''"),
+        "width": _pick("CAST(coalesce(p.width, 10) AS VARCHAR)", "''"),
+        "height": _pick("CAST(coalesce(p.height, 8) AS VARCHAR)", "''"),
+        "depth": _pick("CAST(coalesce(p.depth, 6) AS VARCHAR)", "''"),
+        "is_visible": _pick("'False'", "''"),
+        "is_featured": _pick("'False'", "''"),
+        "tax_class": _pick("CAST(coalesce(p.tax_class, 0) AS VARCHAR)", "''"),
+        "product_condition": _pick("'New'", "''"),
+        "show_product_condition": _pick("'False'", "''"),
+        "sort_order": _pick("'0'", "''"),
+    }
+    select = ",\n         ".join(f"{v} AS {k}" for k, v in values.items())
+    return f"""
+  filled AS ({_fill_sql(source)}),
+  {sql.staging_runs('filled')},
+  included AS (
+    SELECT * FROM runs
+    WHERE file_name NOT IN (SELECT file_name FROM bad_files)
+      AND (is_header OR NOT {sql.blank('primary_barcode')})
+  ),
+  import_rows AS (
+    SELECT r.file_name, r.rec_no,
+         {select}
+    FROM included r LEFT JOIN shipping_profiles p ON lower(r.item_type) = lower(p.item_type)
+  )"""
+
+
+_IMPORT_LIST = ", ".join(IMPORT_COLUMNS)
+
+
+def build_import_sql(source: str = "staging_rows") -> str:
+    return f"""
+WITH {import_rows_sql(source)}
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY rec_no) AS pos, rec_no, {_IMPORT_LIST}
+FROM import_rows
+"""
+
+
+BUILD_IMPORT_SQL = build_import_sql()
+
+IMPORT_PRODUCT_ROWS_SQL = f"""
+WITH {import_rows_sql()}
+SELECT file_name, rec_no, {_IMPORT_LIST} FROM import_rows WHERE item = 'Product'
+"""
+
+IMPORT_VARIANT_ROWS_SQL = f"""
+WITH {import_rows_sql()}
+SELECT file_name, rec_no, {_IMPORT_LIST} FROM import_rows WHERE item = 'Variant'
+"""
+
+INTERLEAVE_IMPORT_ROWS_SQL = f"""
+WITH {import_rows_sql()}
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY rec_no) AS pos, rec_no, item, sku
+FROM import_rows
+"""
+
+WRITE_IMPORT_FILES_SQL = f"""
+WITH {import_rows_sql()}
+SELECT file_name, count(*) AS data_rows FROM import_rows GROUP BY file_name
+"""
+
+IMPORT_DIAGNOSTICS_SQL = f"""
+WITH {sql.STAGING_RUNS}
+SELECT file_name, rec_no, coalesce(product, '') AS product,
+       CASE WHEN NOT is_header AND {sql.blank('primary_barcode')} THEN 'no_barcode'
+            ELSE 'unknown_item_type' END AS code
+FROM runs
+WHERE file_name NOT IN (SELECT file_name FROM bad_files)
+  AND ((NOT is_header AND {sql.blank('primary_barcode')})
+       OR (is_header AND coalesce(item_type, '') NOT IN ('1', '2', '3', '4', '5')))
+"""

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.formats import style_literal
 from skuflow.functions.text import key
 from skuflow.operators.filters import DEFAULT_STORE, filter_active, filter_store
@@ -83,13 +84,8 @@ def register_listed_styles(
 
 # SQL over views named after the tables (pos_tickets, pos_styles, request_keys)
 # stating what resolve_listed_styles returns.
-RESOLVE_LISTED_STYLES_SQL = """
-WITH keys AS (
-  SELECT DISTINCT request_id, lower(rtrim(line_text)) AS k
-  FROM request_keys
-  WHERE kind = 'barcode' AND line_text IS NOT NULL
-    AND NOT regexp_matches(line_text, '^[\\t\\n\\x0b\\x0c\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*$')
-)
+RESOLVE_LISTED_STYLES_SQL = f"""
+WITH keys AS ({sql.request_keys_of('barcode')})
 SELECT k.request_id, min(s.style) AS style
 FROM pos_tickets t
 JOIN pos_styles s ON s.style_id = t.style_id
@@ -97,3 +93,11 @@ JOIN keys k ON lower(rtrim(t.lookup)) = k.k
 WHERE t.store_id = 1 AND lower(rtrim(s.status_finish)) = 'n'
 GROUP BY k.request_id, lower(rtrim(s.style))
 """
+
+FORMAT_STYLE_LITERALS_SQL = f"""
+SELECT request_id, '''' || coalesce(style, '') || ''',' AS literal FROM ({RESOLVE_LISTED_STYLES_SQL})
+"""
+
+REGISTER_LISTED_STYLES_SQL = f"""
+SELECT min(style) AS listed_style FROM ({RESOLVE_LISTED_STYLES_SQL}) GROUP BY lower(rtrim(style))
+"""
