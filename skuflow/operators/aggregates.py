@@ -23,11 +23,17 @@ def in_stock_groups(report: DataFrame) -> DataFrame:
     quantities offset positive ones and null quantities are ignored; a group
     whose sum is not above zero (or has no quantity at all) drops. Columns:
     the ten attributes, strings as the least raw value of the group.
+
+    Two aggregation levels: first by the raw values (a hash aggregation with
+    a fixed-width sum, which folds repeated rows map-side; the catch-all
+    style's many rows share few prices and receipt dates), then by key() to
+    pick the least raw strings over the much smaller result.
     """
+    raw = report.groupBy(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT).agg(F.sum("qoh").alias("_q"))
     keys = [key(c).alias(f"_k_{c}") for c in STOCK_GROUP_TEXT] + list(STOCK_GROUP_EXACT)
-    agg = report.groupBy(*keys).agg(
+    agg = raw.groupBy(*keys).agg(
         *[F.min(c).alias(c) for c in STOCK_GROUP_TEXT],
-        F.sum("qoh").alias("_qoh"),
+        F.sum("_q").alias("_qoh"),
     )
     return agg.where(F.col("_qoh") > 0).select(
         "of2", "dept", "typ", "subtyp_1", "brand", "style", "description", "price", "of1", "first_rcvd"

@@ -32,10 +32,8 @@ from skuflow.functions.text import (
 )
 from skuflow.operators.joins import DEFAULT_PROFILE, assign_shipping_profile
 from skuflow.operators.runs import (
-    BLOCK_COL,
     drop_unbarcoded_variants,
     orphan_runs,
-    position_in_file,
     segment_product_runs,
     valid_file_rows,
 )
@@ -112,9 +110,9 @@ def variant_price() -> Column:
 
 
 def import_rows(runs: DataFrame, profiles: DataFrame | None) -> DataFrame:
-    """Import rows of the valid files, unnumbered.
+    """Import rows of the valid files.
 
-    Columns: file_name, rec_no, run_block, then the 23 import columns.
+    Columns: file_name, pos, rec_no, then the 23 import columns.
     Without ``profiles`` every product gets the default shipping profile,
     which suits callers that keep only variant rows.
     """
@@ -157,9 +155,7 @@ def import_rows(runs: DataFrame, profiles: DataFrame | None) -> DataFrame:
         "show_product_condition": pick("False", ""),
         "sort_order": pick("0", ""),
     }
-    return profiled.select(
-        "file_name", "rec_no", BLOCK_COL, *[values[c].alias(c) for c in IMPORT_COLUMNS]
-    )
+    return profiled.select("file_name", "pos", "rec_no", *[values[c].alias(c) for c in IMPORT_COLUMNS])
 
 
 def build_import(staging: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -169,22 +165,19 @@ def build_import(staging: DataFrame, profiles: DataFrame) -> DataFrame:
     counts a file's rows from 1 in record order, so each product precedes its
     variants and a product that reappears is emitted again.
     """
-    rows = import_rows(staging_runs(staging), profiles)
-    numbered = position_in_file(rows, name="pos")
-    return numbered.select("file_name", "pos", "rec_no", *IMPORT_COLUMNS)
+    return import_rows(staging_runs(staging), profiles)
 
 
 def interleave_import_rows(staging: DataFrame) -> DataFrame:
     """Positions and SKUs of the import rows: file_name, pos, rec_no, item, sku."""
     runs = staging_runs(staging)
-    included = drop_unbarcoded_variants(valid_file_rows(runs)).select(
+    return drop_unbarcoded_variants(valid_file_rows(runs)).select(
         "file_name",
+        "pos",
         "rec_no",
-        BLOCK_COL,
         F.when(F.col("is_header"), F.lit("Product")).otherwise(F.lit("Variant")).alias("item"),
         F.when(F.col("is_header"), F.col("product")).otherwise(F.col("primary_barcode")).alias("sku"),
     )
-    return position_in_file(included, name="pos").select("file_name", "pos", "rec_no", "item", "sku")
 
 
 def import_diagnostics(staging: DataFrame) -> DataFrame:
@@ -206,7 +199,7 @@ def import_diagnostics(staging: DataFrame) -> DataFrame:
 def validate_staging_files(staging: DataFrame) -> DataFrame:
     """Files the import must reject, with the first offending record:
     file_name, first_bad_rec_no."""
-    return orphan_runs(staging_runs(staging))
+    return orphan_runs(fill_missing(staging))
 
 
 def header_rows(staging: DataFrame) -> DataFrame:

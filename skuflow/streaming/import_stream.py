@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skuflow.operators.runs import orphan_runs
-from skuflow.plans.importer import build_import, staging_runs
+from skuflow.plans.importer import build_import, fill_missing
 from skuflow.sources.import_csv import write_import_files
 from skuflow.sources.staging_csv import read_staging_csv
 
@@ -32,7 +32,7 @@ def import_landed_files(
 ) -> None:
     """Validate and import one batch of landed staging files."""
     staging = read_staging_csv(spark, landing, files=paths)
-    rejected = orphan_runs(staging_runs(staging))
+    rejected = orphan_runs(fill_missing(staging))
     (
         rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
