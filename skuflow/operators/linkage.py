@@ -5,8 +5,8 @@ barcode or a UPC). Links are never expanded into style pairs: the graph is
 kept bipartite (code -- style) and components are found by min-label
 propagation with pointer jumping, each round a few grouped joins. A code held
 by a huge number of styles is one group of a partial aggregation, not a
-quadratic set of pairs. Labels are checkpointed every round into the shared
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
+quadratic set of pairs. Labels are written every round to a table in the
+shared folder, which cuts the lineage and lets a lost executor's work be
 recomputed from the last round instead of from the start.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skuflow.functions.text import is_blank, key
 from skuflow.operators.joins import UPC_LOOKUP_TYPE
-from skuflow.session import shared_dir
+from skuflow.session import materialize
 
 # Rounds after which propagation is declared not converging (each round at
 # least halves the remaining label distance, so real data needs far fewer).
@@ -54,10 +54,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     The component id is the least style id of the component.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("style_id").distinct().withColumn("label", F.col("style_id")).checkpoint()
+    edges = materialize(edges, "linkage_edges")
+    labels = materialize(
+        edges.select("style_id").distinct().withColumn("label", F.col("style_id")), "linkage_labels"
+    )
     for _ in range(max_rounds):
         code_label = edges.join(labels, "style_id").groupBy("code").agg(F.min("label").alias("label"))
         reached = (
@@ -74,8 +74,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                 F.col("s.style_id").alias("style_id"),
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
             )
-            .checkpoint()
         )
+        jumped = materialize(jumped, "linkage_labels")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "style_id")
             .where(F.col("label") != F.col("_old"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuflow.functions.text import key
-from skuflow.session import shared_dir, shuffle_partitions
+from skuflow.session import materialize, shuffle_partitions
 
 
 def number_rows(
@@ -33,21 +33,21 @@ def number_rows(
     Rows that tie on every expression take consecutive positions in an
     unspecified order, so give a total order where the positions matter.
 
-    The sorted rows, with their partition and local index, are checkpointed
-    into the shared checkpoint folder: both the per-partition counts and the
+    The sorted rows, with their partition and local index, are written once
+    to a table in the shared folder: both the per-partition counts and the
     final positions then read the same materialized rows, the upstream plan
     runs once (plus Spark's sampling pass for the range bounds), and a lost
     executor cannot make the two disagree.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-    ranged = (
-        ranged.withColumn("_pid", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-        .checkpoint()
+    ranged = materialize(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+            "_idx", F.monotonically_increasing_id()
+        ),
+        "numbered_rows",
     )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     if group_cols:

@@ -71,13 +71,42 @@ def unlisted_stock_rows(report: DataFrame, styles: DataFrame, listed: DataFrame)
 
 
 def find_unlisted_stock(
-    report: DataFrame, styles: DataFrame, listed: DataFrame, ordered: bool = True
+    report: DataFrame, styles: DataFrame, listed: DataFrame, ordered: bool = False
 ) -> DataFrame:
-    """The unlisted-stock worksheet, sorted by brand, season and product."""
+    """The unlisted-stock worksheet.
+
+    With ``ordered`` the rows are sorted by brand, season and product (a
+    global sort); :func:`write_audit_worksheet` sorts when it writes, so
+    callers that only aggregate or join further skip that shuffle.
+    """
     sheet = audit_worksheet_rows(in_stock_groups(unlisted_stock_rows(report, styles, listed)))
-    if ordered:
-        sheet = sheet.orderBy(*[key(c).asc_nulls_first() for c in ("brand", "season", "product")])
-    return sheet
+    return order_worksheet(sheet) if ordered else sheet
+
+
+def order_worksheet(sheet: DataFrame) -> DataFrame:
+    """Worksheet rows sorted by brand, season and product (by key, nulls first)."""
+    return sheet.orderBy(*[key(c).asc_nulls_first() for c in ("brand", "season", "product")])
+
+
+def write_audit_worksheet(sheet: DataFrame, path: str) -> None:
+    """Write the worksheet as one CSV file with its labels, rows in audit order.
+
+    The worksheet is small next to the stock it summarizes (one row per
+    group with stock), so one ordered file is what people open.
+    """
+    labelled = order_worksheet(sheet).select(
+        *[F.col(c).alias(label) for c, label in WORKSHEET_LABELS.items()]
+    )
+    (
+        labelled.coalesce(1)
+        .write.mode("errorifexists")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the audit.

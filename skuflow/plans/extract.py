@@ -33,11 +33,18 @@ from skuflow.operators.filters import (
 )
 from skuflow.operators.joins import UPC_LOOKUP_TYPE, attach_upcs, restrict_to_keys
 from skuflow.operators.ordering import number_rows
+from skuflow.session import materialize
 from skuflow.sources.keys import STYLE_KIND, request_key_set
 from skuflow.sources.staging_csv import STAGING_LABELS
 
 STAGING_COLUMNS = tuple(STAGING_LABELS)
 
+# Ticket columns the staging rows are built from.
+EXTRACT_TICKET_COLUMNS = (
+    "sku_id", "store_id", "style_id", "style", "description", "price", "typ", "of2", "of6",
+    "brand", "lookup", "siz", "attr1", "attr2",
+)
+
 
 def eligible_tickets(
     tickets: DataFrame,
@@ -131,8 +138,19 @@ def extract_for_keys(
     keys: DataFrame,
     store_id: int = DEFAULT_STORE,
 ) -> DataFrame:
-    """Staging rows for (request_id, k) keys, numbered by ``seq`` per request."""
-    base = restrict_to_keys(eligible_tickets(tickets, styles, store_id), keys, "style")
+    """Staging rows for (request_id, k) keys, numbered by ``seq`` per request.
+
+    The requested ticket rows (narrowed to the columns the staging rows use)
+    are written once to a table in the shared folder: the header and variant
+    branches and the range sort's sampling pass then read them instead of
+    scanning and joining the tickets again.
+    """
+    base = materialize(
+        restrict_to_keys(
+            eligible_tickets(tickets, styles, store_id).select(*EXTRACT_TICKET_COLUMNS), keys, "style"
+        ),
+        "requested_tickets",
+    )
     staged = union_staging(
         staging_header_rows(base, group_cols=("request_id",)),
         staging_variant_rows(base, sku_lookups, group_cols=("request_id",)),

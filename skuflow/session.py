@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but in a single job: Spark's
+    reliable checkpoint of an uncached plan computes it twice (once for the
+    triggering action, once to write it). Later readers get a plain scan of
+    the written files, which survives the loss of any executor.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
