@@ -18,6 +18,7 @@ Spark read the written files back with the staging file name as a column.
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,6 @@ def run_stamp(run_ts: datetime) -> str:
 
 def import_file_target(stamp: str):
     def target(folder: str, file_name: str) -> str:
-        from urllib.parse import quote
-
         return f"{folder.rstrip('/')}/{GROUP_COL}={quote(file_name, safe='')}/{FILE_PREFIX}{stamp}.csv"
 
     return target
@@ -45,8 +44,6 @@ def import_file_target(stamp: str):
 
 def completed_files(spark: SparkSession, folder: str) -> list[str]:
     """Staging file names that already have a completed import file."""
-    from urllib.parse import unquote
-
     fs = FileSystem(spark, folder)
     done = []
     for d in fs.list_dirs(folder):
@@ -79,20 +76,26 @@ def written_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_import_files(
-    rows: DataFrame, folder: str, run_ts: datetime | None = None, group_col: str = GROUP_COL
+    rows: DataFrame,
+    folder: str,
+    run_ts: datetime | None = None,
+    group_col: str = GROUP_COL,
+    resume: bool = True,
 ) -> DataFrame:
     """Write one import CSV per staging file and report what is written.
 
     ``rows`` has ``group_col``, ``pos`` and the 23 import columns (as
-    :func:`skuflow.plans.importer.build_import` returns). Staging files with
-    a completed import file in ``folder`` are skipped. Returns file_name,
-    data_rows for every import file in ``folder``.
+    :func:`skuflow.plans.importer.build_import` returns). With ``resume``
+    (a restart), staging files that already have a completed import file in
+    ``folder`` are skipped; without it, any existing target fails the run
+    before anything is moved. Returns file_name, data_rows for every import
+    file in ``folder``.
     """
     spark = rows.sparkSession
     stamp = run_stamp(run_ts or datetime.now())
     if group_col != GROUP_COL:
         rows = rows.withColumn(GROUP_COL, F.col(group_col).cast("string"))
-    done = completed_files(spark, folder)
+    done = completed_files(spark, folder) if resume else []
     if done:
         skip = spark.createDataFrame([(d,) for d in done], f"{GROUP_COL} string")
         rows = rows.join(skip, GROUP_COL, "left_anti")
