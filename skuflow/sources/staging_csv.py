@@ -67,16 +67,32 @@ def _raw_records(spark: SparkSession, paths: str | list[str], glob: str, multi_l
 
 
 def number_file_records(raw: DataFrame) -> DataFrame:
-    """Add ``_rec``: 1 + the number of records before it in the same file.
+    """Add ``_rec`` (1 + the number of records before it in the same file)
+    and ``_head`` (the file's first record, its header line).
 
-    ``raw`` must carry ``_path``, ``_split`` (split start offset) and ``_idx``
-    (a per-partition increasing id taken at the scan).
+    ``raw`` must carry ``_path``, ``_split`` (split start offset), ``_idx``
+    (a per-partition increasing id taken at the scan) and the fields
+    ``_c0`` .. ``_cN``. Both facts come from one summary row per split, so
+    the files are read twice: once for the summary, once for the records.
     """
-    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    fields = F.struct(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)])
+    by_split = Window.partitionBy("_path").orderBy("_split")
     splits = (
         raw.groupBy("_path", "_split")
-        .agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .select("_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        .agg(
+            F.min("_idx").alias("_first"),
+            F.count(F.lit(1)).alias("_n"),
+            F.min_by(fields, "_idx").alias("_top"),
+        )
+        .select(
+            "_path",
+            "_split",
+            "_first",
+            F.coalesce(F.sum("_n").over(by_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+                "_before"
+            ),
+            F.first("_top").over(by_split.rowsBetween(Window.unboundedPreceding, 0)).alias("_head"),
+        )
     )
     return (
         raw.join(splits, ["_path", "_split"], "inner")
@@ -110,15 +126,13 @@ def read_staging_csv(
     """
     paths = require_paths(spark, files) if files else require_paths(spark, root)[0]
     numbered = number_file_records(_raw_records(spark, paths, glob, multi_line))
+    data = numbered.where(F.col("_rec") >= 2)
     header_names = [
-        F.lower(strip(F.regexp_replace(F.col(f"_c{i}"), "^\ufeff", ""))).alias(f"_h{i}")
-        for i in range(MAX_FIELDS)
+        F.lower(strip(F.regexp_replace(F.col(f"_head._c{i}"), "^\ufeff", ""))) for i in range(MAX_FIELDS)
     ]
-    headers = numbered.where(F.col("_rec") == 1).select("_path", *header_names)
-    data = numbered.where(F.col("_rec") >= 2).join(headers, "_path", "inner")
     cols = [
         F.coalesce(
-            *[F.when(F.col(f"_h{i}") == F.lit(label.lower()), F.col(f"_c{i}")) for i in range(MAX_FIELDS)],
+            *[F.when(header_names[i] == F.lit(label.lower()), F.col(f"_c{i}")) for i in range(MAX_FIELDS)],
             F.lit(""),
         ).alias(name)
         for name, label in STAGING_LABELS.items()
