@@ -15,6 +15,33 @@ STOCK_GROUP_TEXT = ("of2", "dept", "typ", "subtyp_1", "brand", "style", "descrip
 STOCK_GROUP_EXACT = ("price", "first_rcvd")
 
 
+def raw_stock_totals(report: DataFrame) -> DataFrame:
+    """Summed quantity per distinct raw combination of the ten attributes.
+
+    A hash aggregation with a fixed-width sum, partially aggregated before
+    the shuffle: repeated rows (the catch-all style's many rows share few
+    prices and receipt dates) fold map-side. Every audit filter depends only
+    on these attributes, so filters and joins can run on the totals instead
+    of on every stock row. Column ``_q`` is the sum (null when every
+    quantity is null).
+    """
+    return report.groupBy(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT).agg(F.sum("qoh").alias("_q"))
+
+
+def in_stock_groups_from_totals(totals: DataFrame) -> DataFrame:
+    """Stock groups with positive total, from :func:`raw_stock_totals` rows:
+    grouped by key() of the strings plus price and first receipt, strings
+    reported as the least raw value of the group."""
+    keys = [key(c).alias(f"_k_{c}") for c in STOCK_GROUP_TEXT] + list(STOCK_GROUP_EXACT)
+    agg = totals.groupBy(*keys).agg(
+        *[F.min(c).alias(c) for c in STOCK_GROUP_TEXT],
+        F.sum("_q").alias("_qoh"),
+    )
+    return agg.where(F.col("_qoh") > 0).select(
+        "of2", "dept", "typ", "subtyp_1", "brand", "style", "description", "price", "of1", "first_rcvd"
+    )
+
+
 def in_stock_groups(report: DataFrame) -> DataFrame:
     """Groups of stock rows with positive summed quantity on hand.
 
@@ -24,20 +51,11 @@ def in_stock_groups(report: DataFrame) -> DataFrame:
     whose sum is not above zero (or has no quantity at all) drops. Columns:
     the ten attributes, strings as the least raw value of the group.
 
-    Two aggregation levels: first by the raw values (a hash aggregation with
-    a fixed-width sum, which folds repeated rows map-side; the catch-all
-    style's many rows share few prices and receipt dates), then by key() to
-    pick the least raw strings over the much smaller result.
+    Two aggregation levels: first by the raw values (a hash aggregation that
+    folds repeated rows map-side), then by key() to pick the least raw
+    strings over the much smaller result.
     """
-    raw = report.groupBy(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT).agg(F.sum("qoh").alias("_q"))
-    keys = [key(c).alias(f"_k_{c}") for c in STOCK_GROUP_TEXT] + list(STOCK_GROUP_EXACT)
-    agg = raw.groupBy(*keys).agg(
-        *[F.min(c).alias(c) for c in STOCK_GROUP_TEXT],
-        F.sum("_q").alias("_qoh"),
-    )
-    return agg.where(F.col("_qoh") > 0).select(
-        "of2", "dept", "typ", "subtyp_1", "brand", "style", "description", "price", "of1", "first_rcvd"
-    )
+    return in_stock_groups_from_totals(raw_stock_totals(report))
 
 
 def distinct_styles(df: DataFrame, style_col: str = "style") -> DataFrame:

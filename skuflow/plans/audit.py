@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skuflow.functions.formats import escape_description, format_price, format_received_date
 from skuflow.functions.text import key
-from skuflow.operators.aggregates import in_stock_groups
+from skuflow.operators.aggregates import in_stock_groups_from_totals, raw_stock_totals
 from skuflow.operators.filters import department_condition, season_condition
 from skuflow.operators.joins import exclude_listed, require_active_style
 
@@ -64,9 +64,11 @@ def audit_worksheet_rows(rows: DataFrame) -> DataFrame:
 
 
 def unlisted_stock_rows(report: DataFrame, styles: DataFrame, listed: DataFrame) -> DataFrame:
-    """Stock rows that pass every audit filter, before grouping."""
-    rows = exclude_listed(report, listed)
-    rows = rows.where(season_condition() & department_condition())
+    """Stock rows (or per-attribute totals of them) that pass every audit
+    filter: not listed, sellable season, not an impulse department, and an
+    active style with the same code and description."""
+    rows = report.where(season_condition() & department_condition())
+    rows = exclude_listed(rows, listed)
     return require_active_style(rows, styles)
 
 
@@ -75,11 +77,18 @@ def find_unlisted_stock(
 ) -> DataFrame:
     """The unlisted-stock worksheet.
 
+    Stock rows are first summed per distinct raw attribute combination (a
+    map-side partial aggregation); the listed-set anti-join and the
+    active-style semi-join then run on those totals, which is equivalent
+    because every filter depends only on the grouped attributes, and far
+    smaller where one style holds a large share of all rows.
+
     With ``ordered`` the rows are sorted by brand, season and product (a
     global sort); :func:`write_audit_worksheet` sorts when it writes, so
     callers that only aggregate or join further skip that shuffle.
     """
-    sheet = audit_worksheet_rows(in_stock_groups(unlisted_stock_rows(report, styles, listed)))
+    totals = unlisted_stock_rows(raw_stock_totals(report), styles, listed)
+    sheet = audit_worksheet_rows(in_stock_groups_from_totals(totals))
     return order_worksheet(sheet) if ordered else sheet
 
 
