@@ -383,6 +383,16 @@ def audit_unlisted_from_barcodes(spark: SparkSession, data_dir: str) -> DataFram
     return audit.find_unlisted_stock(t.stock_report, t.pos_styles, listed)
 
 
+def unlisted_stock_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return audit.unlisted_stock_by_store(t.stock_report, t.pos_styles, t.listed_styles)
+
+
+def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return listing.stale_listings(t.listed_styles, t.pos_styles, t.stock_report)
+
+
 def audit_worksheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_worksheet_rows(_t(spark, data_dir).stock_report)
 

@@ -9,12 +9,17 @@ people to fill in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuflow.functions.formats import escape_description, format_price, format_received_date
 from skuflow.functions.text import key
-from skuflow.operators.aggregates import in_stock_groups_from_totals, raw_stock_totals
+from skuflow.operators.aggregates import (
+    STOCK_GROUP_EXACT,
+    STOCK_GROUP_TEXT,
+    in_stock_groups_from_totals,
+    raw_stock_totals,
+)
 from skuflow.operators.filters import department_condition, season_condition
 from skuflow.operators.joins import exclude_listed, require_active_style
 
@@ -161,3 +166,82 @@ kept AS (
 UNLISTED_STOCK_SQL = unlisted_stock_sql()
 
 AUDIT_WORKSHEET_ROWS_SQL = _WORKSHEET_SELECT.format(source="stock_report")
+
+
+def unlisted_stock_by_store(report: DataFrame, styles: DataFrame, listed: DataFrame) -> DataFrame:
+    """Where the unlisted stock is: one row per worksheet group and store
+    holding a positive quantity of it.
+
+    Same filters and groups as :func:`find_unlisted_stock`; a group appears
+    when its total over all stores is positive, and each store whose own sum
+    is positive gets a row. Columns: store_id, brand, product, description,
+    retail_price, season, first_rcvd (as on the worksheet, description not
+    escaped), qoh.
+
+    Rows are summed per raw attributes and store first (map-side), so the
+    per-group window that adds up the stores sees at most one row per store.
+    """
+    totals = unlisted_stock_rows(
+        report.groupBy(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT, "store_id").agg(F.sum("qoh").alias("_q")),
+        styles,
+        listed,
+    )
+    keys = [key(c).alias(f"_k_{c}") for c in STOCK_GROUP_TEXT] + list(STOCK_GROUP_EXACT)
+    per_store = totals.groupBy(*keys, "store_id").agg(
+        *[F.min(c).alias(c) for c in ("brand", "style", "description", "of1")],
+        F.sum("_q").alias("qoh"),
+    )
+    group = Window.partitionBy(*[f"_k_{c}" for c in STOCK_GROUP_TEXT], *STOCK_GROUP_EXACT)
+    ranked = per_store.select(
+        "store_id",
+        *[F.min(c).over(group).alias(c) for c in ("brand", "style", "description", "of1")],
+        "price",
+        "first_rcvd",
+        "qoh",
+        F.sum("qoh").over(group).alias("_group_qoh"),
+    )
+    return ranked.where((F.col("_group_qoh") > 0) & (F.col("qoh") > 0)).select(
+        "store_id",
+        "brand",
+        F.col("style").alias("product"),
+        "description",
+        format_price("price").alias("retail_price"),
+        F.col("of1").alias("season"),
+        format_received_date("first_rcvd").alias("first_rcvd"),
+        F.col("qoh").cast("long").alias("qoh"),
+    )
+
+
+UNLISTED_STOCK_BY_STORE_SQL = """
+WITH kept AS (
+  SELECT s.* FROM stock_report s
+  WHERE ((SELECT count(*) FROM listed_styles) = 0
+         OR ((SELECT count(*) FROM listed_styles WHERE listed_style IS NULL) = 0
+             AND s.style IS NOT NULL
+             AND lower(rtrim(s.style)) NOT IN (SELECT lower(rtrim(listed_style)) FROM listed_styles)))
+    AND s.of1 IS NOT NULL AND lower(rtrim(s.of1)) NOT IN ('nstock', 'disco', 'so', '')
+    AND s.dept IS NOT NULL AND lower(s.dept) NOT LIKE '%impulse%'
+    AND EXISTS (SELECT 1 FROM pos_styles p
+                WHERE lower(rtrim(p.status_finish)) = 'n'
+                  AND lower(rtrim(p.style)) = lower(rtrim(s.style))
+                  AND lower(rtrim(p.description)) = lower(rtrim(s.description)))
+), keyed AS (
+  SELECT *, lower(rtrim(of2)) AS k1, lower(rtrim(dept)) AS k2, lower(rtrim(typ)) AS k3,
+         lower(rtrim(subtyp_1)) AS k4, lower(rtrim(brand)) AS k5, lower(rtrim(style)) AS k6,
+         lower(rtrim(description)) AS k7, lower(rtrim(of1)) AS k8
+  FROM kept
+), per_store AS (
+  SELECT store_id, k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd, sum(qoh) AS qoh,
+         sum(sum(qoh)) OVER (PARTITION BY k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd) AS group_qoh,
+         min(min(brand)) OVER (PARTITION BY k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd) AS brand,
+         min(min(style)) OVER (PARTITION BY k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd) AS style,
+         min(min(description)) OVER (PARTITION BY k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd) AS description,
+         min(min(of1)) OVER (PARTITION BY k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd) AS of1
+  FROM keyed
+  GROUP BY store_id, k1, k2, k3, k4, k5, k6, k7, k8, price, first_rcvd
+)
+SELECT store_id, brand, style AS product, description,
+       CAST(CAST(price AS DECIMAL(18,2)) AS VARCHAR) AS retail_price, of1 AS season,
+       coalesce(strftime(first_rcvd, '%m/%d/%Y'), '########') AS first_rcvd, CAST(qoh AS BIGINT) AS qoh
+FROM per_store WHERE group_qoh > 0 AND qoh > 0
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skuflow.functions import sql
 from skuflow.functions.formats import style_literal
 from skuflow.functions.text import key
-from skuflow.operators.filters import DEFAULT_STORE, filter_active, filter_store
+from skuflow.operators.filters import DEFAULT_STORE, active_condition, filter_active, filter_store
 from skuflow.sources.keys import BARCODE_KIND, request_key_set
 
 LISTED_STYLES_VIEW = "listed_styles"
@@ -101,3 +101,60 @@ SELECT request_id, '''' || coalesce(style, '') || ''',' AS literal FROM ({RESOLV
 REGISTER_LISTED_STYLES_SQL = f"""
 SELECT min(style) AS listed_style FROM ({RESOLVE_LISTED_STYLES_SQL}) GROUP BY lower(rtrim(style))
 """
+
+
+# Why a listed style is stale.
+UNKNOWN_STYLE = "unknown_style"
+INACTIVE = "inactive"
+NO_STOCK = "no_stock"
+
+
+def stale_listings(listed: DataFrame, styles: DataFrame, stock: DataFrame) -> DataFrame:
+    """Listed styles the storefront should probably take down.
+
+    One row per listed code (by key, non-null; the least raw value) that no
+    style master row carries (``unknown_style``), that only finished styles
+    carry (``inactive``), or whose active style has no positive stock summed
+    over every store (``no_stock``). Columns: listed_style, reason.
+
+    Each input is reduced to one row per code (map-side partial
+    aggregation) before the two left joins, so a code held by a third of all
+    stock rows costs one row in the joins.
+    """
+    codes = (
+        listed.where(F.col("listed_style").isNotNull())
+        .groupBy(key("listed_style").alias("_k"))
+        .agg(F.min("listed_style").alias("listed_style"))
+    )
+    masters = styles.where(F.col("style").isNotNull()).groupBy(key("style").alias("_k")).agg(
+        F.max(active_condition()).alias("_active")
+    )
+    on_hand = stock.where(F.col("style").isNotNull()).groupBy(key("style").alias("_k")).agg(
+        F.sum("qoh").alias("_qoh")
+    )
+    joined = codes.join(masters, "_k", "left").join(on_hand, "_k", "left")
+    reason = (
+        F.when(F.col("_active").isNull(), F.lit(UNKNOWN_STYLE))
+        .when(~F.col("_active"), F.lit(INACTIVE))
+        .when(F.coalesce(F.col("_qoh"), F.lit(0)) <= 0, F.lit(NO_STOCK))
+    )
+    return joined.select("listed_style", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+STALE_LISTINGS_SQL = """
+WITH codes AS (
+  SELECT lower(rtrim(listed_style)) AS k, min(listed_style) AS listed_style
+  FROM listed_styles WHERE listed_style IS NOT NULL GROUP BY 1
+), masters AS (
+  SELECT lower(rtrim(style)) AS k, bool_or(lower(rtrim(status_finish)) = 'n') AS active
+  FROM pos_styles WHERE style IS NOT NULL GROUP BY 1
+), on_hand AS (
+  SELECT lower(rtrim(style)) AS k, sum(qoh) AS qoh FROM stock_report WHERE style IS NOT NULL GROUP BY 1
+)
+SELECT c.listed_style,
+       CASE WHEN m.active IS NULL THEN 'unknown_style'
+            WHEN NOT m.active THEN 'inactive'
+            ELSE 'no_stock' END AS reason
+FROM codes c LEFT JOIN masters m ON m.k = c.k LEFT JOIN on_hand o ON o.k = c.k
+WHERE m.active IS NULL OR NOT m.active OR coalesce(o.qoh, 0) <= 0
+"""
