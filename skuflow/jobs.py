@@ -252,11 +252,16 @@ def write_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ordering.order_staging(_staging(spark, data_dir)).select("file_name", "rec_no", "pos")
+    staging = _staging(spark, data_dir).select(
+        "file_name", "rec_no", "brand", "product", "color", "size", "width", "row_priority",
+        "primary_barcode", "upc",
+    )
+    return ordering.order_staging(staging).select("file_name", "rec_no", "pos")
 
 
 def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ordering.order_audit(_t(spark, data_dir).stock_report).select("pos", "sku_id", "store_id")
+    stock = _t(spark, data_dir).stock_report.select("sku_id", "store_id", "brand", "of1", "style")
+    return ordering.order_audit(stock).select("pos", "sku_id", "store_id")
 
 
 # ---------------------------------------------------------------- column operators
