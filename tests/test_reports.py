@@ -98,13 +98,20 @@ def test_linked_styles_match_union_find(spark):
     assert got == expected
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8])
 def test_number_rows_matches_python_sort(spark, partitions):
-    rng = random.Random(partitions)
+    rng = random.Random(partitions or 0)
     rows = [(rng.randrange(4), rng.choice(["b", "A", "a ", None]), rng.randrange(50), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, t string, v int, id int")
     order = [F.lower(F.rtrim("t")).asc_nulls_first(), F.col("v").asc(), F.col("id").asc()]
-    got = {r.id: r.pos for r in number_rows(df, order, group_cols=("g",), num_partitions=partitions).collect()}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # Many small range partitions, which adaptive execution merges.
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        numbered = number_rows(df, order, group_cols=("g",), num_partitions=partitions)
+        got = {r.id: r.pos for r in numbered.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     expected = {}
     by_group = defaultdict(list)
     for g, t, v, i in rows:
