@@ -23,7 +23,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuflow.plans.importer import IMPORT_LABELS
+from skuflow.operators.runs import orphan_runs
+from skuflow.plans.importer import IMPORT_LABELS, build_import, fill_missing
 from skuflow.sources.csv_files import write_one_file_per_group
 from skuflow.sources.files import FileSystem
 
@@ -110,3 +111,31 @@ def write_import_files(
         on_existing="fail",
     )
     return written_file_report(spark, folder)
+
+
+class OrphanRunError(ValueError):
+    """A staging file has a run whose first row carries a primary barcode."""
+
+
+def import_staging_files(
+    staging: DataFrame,
+    profiles: DataFrame,
+    folder: str,
+    run_ts: datetime | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Validate, build and write the import files of staging rows.
+
+    Validation finishes before anything is written. With ``strict`` any file
+    with an orphan run aborts the whole export (nothing is written) and the
+    error names the first offending file and record; otherwise such files
+    are skipped and the others written. Returns the written-file report.
+    """
+    if strict:
+        first = orphan_runs(fill_missing(staging)).orderBy("file_name", "first_bad_rec_no").first()
+        if first is not None:
+            raise OrphanRunError(
+                f"{first.file_name}: record {first.first_bad_rec_no} starts a product run with a "
+                "primary barcode; no import file was written"
+            )
+    return write_import_files(build_import(staging, profiles), folder, run_ts)

@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skuflow.plans.importer import build_import
-from skuflow.sources.import_csv import read_import_files, write_import_files
+from skuflow.sources.import_csv import (
+    OrphanRunError,
+    import_staging_files,
+    read_import_files,
+    write_import_files,
+)
 from skuflow.sources.keys import read_key_files
 from skuflow.sources.staging_csv import STAGING_LABELS, read_staging_csv, write_staging_files
 
@@ -170,3 +175,12 @@ def test_read_key_files_drops_blank_lines(spark):
         fh.write("00123\n   \n\nabc \n00123\n")
     got = [(r.line_no, r.line_text) for r in read_key_files(spark, f"{root}/req.txt", "style").orderBy("line_no").collect()]
     assert got == [(1, "00123"), (4, "abc "), (5, "00123")]
+
+
+def test_strict_import_aborts_before_writing(spark):
+    out = tempfile.mkdtemp(prefix="imports-")
+    with pytest.raises(OrphanRunError, match="bad.csv: record 2"):
+        import_staging_files(_staging(spark), _profiles(spark), out, strict=True)
+    assert os.listdir(out) == []
+    report = {r.file_name: r.data_rows for r in import_staging_files(_staging(spark), _profiles(spark), out).collect()}
+    assert report == {"a.csv": 2}
