@@ -140,20 +140,19 @@ def extract_for_keys(
 ) -> DataFrame:
     """Staging rows for (request_id, k) keys, numbered by ``seq`` per request.
 
-    The requested ticket rows (narrowed to the columns the staging rows use)
-    are written once to a table in the shared folder: the header and variant
-    branches and the range sort's sampling pass then read them instead of
-    scanning and joining the tickets again.
+    The union of header and variant rows is written once to a table in the
+    shared folder, so the range sort's sampling pass and the sort itself
+    read those rows instead of joining and aggregating the tickets again.
     """
-    base = materialize(
-        restrict_to_keys(
-            eligible_tickets(tickets, styles, store_id).select(*EXTRACT_TICKET_COLUMNS), keys, "style"
-        ),
-        "requested_tickets",
+    base = restrict_to_keys(
+        eligible_tickets(tickets, styles, store_id).select(*EXTRACT_TICKET_COLUMNS), keys, "style"
     )
-    staged = union_staging(
-        staging_header_rows(base, group_cols=("request_id",)),
-        staging_variant_rows(base, sku_lookups, group_cols=("request_id",)),
+    staged = materialize(
+        union_staging(
+            staging_header_rows(base, group_cols=("request_id",)),
+            staging_variant_rows(base, sku_lookups, group_cols=("request_id",)),
+        ),
+        "staged_rows",
     )
     numbered = number_rows(staged, extract_sort_order(), group_cols=("request_id",), name="seq")
     return numbered.select("request_id", "seq", *STAGING_COLUMNS)
