@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuflow.functions.text import key
-from skuflow.session import materialize
+from skuflow.session import materialize, shuffle_partitions
 
 
 def number_rows(
@@ -39,16 +39,12 @@ def number_rows(
     runs once (plus Spark's sampling pass for the range bounds), and a lost
     executor cannot make the two disagree.
 
-    Without ``num_partitions`` the range partition count is left to Spark
-    (adaptive execution merges adjacent small ranges, which keeps the order);
-    the partition id and local index are fixed when the rows are written.
+    Without ``num_partitions`` the sort uses ``spark.sql.shuffle.partitions``
+    ranges, the parallelism the session is sized for.
     """
+    n = num_partitions or shuffle_partitions(df.sparkSession)
     sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    if num_partitions:
-        ranged = df.repartitionByRange(num_partitions, *sort_keys)
-    else:
-        ranged = df.repartitionByRange(*sort_keys)
-    ranged = ranged.sortWithinPartitions(*sort_keys)
+    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     ranged = materialize(
         ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
             "_idx", F.monotonically_increasing_id()
