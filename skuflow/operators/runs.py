@@ -11,9 +11,10 @@ a new run.
 Order lives in the ``rec_no`` column. A window over a whole file would put an
 arbitrarily large file (a publish request can hold millions of rows) on one
 task, so every order-dependent step here works on blocks of ``block_rows``
-consecutive record numbers, partitioned by (file, block), and carries the one
-value that crosses a block boundary through a small per-block summary table
-(one row per block). Results do not depend on the block size; only the
+consecutive record numbers, partitioned by (file, block), and carries what
+crosses a block boundary (the previous product, the latest header, included
+row counts, the file's first orphan run) through a per-block summary table
+with one row per block. Results do not depend on the block size; only the
 parallelism does.
 """
 

@@ -8,9 +8,10 @@ whole. Every other file yields, in record order, one ``Product`` row per run
 primary barcode (options, price override, UPC). Variants without a barcode
 and headers with an unknown item type are reported as diagnostics.
 
-All of it is one lazy plan: windows over (file, block) partitions, two small
-per-block summaries, an anti-join against the rejected files, a broadcast
-join to the five-row shipping-profile table and a single projection.
+All of it is one lazy plan: one window pass over (file, block) partitions,
+a per-block summary joined back (it also carries each file's validity and
+the positions of the included rows), a broadcast join to the five-row
+shipping-profile table and a single projection.
 """
 
 from __future__ import annotations
