@@ -26,6 +26,7 @@ def number_rows(
     group_cols: Sequence[str] = (),
     name: str = "pos",
     num_partitions: int | None = None,
+    split_copies: bool = False,
 ) -> DataFrame:
     """Number rows from 1 in ``order``, restarting in each group.
 
@@ -41,9 +42,20 @@ def number_rows(
 
     Without ``num_partitions`` the sort uses ``spark.sql.shuffle.partitions``
     ranges, the parallelism the session is sized for.
+
+    Rows equal on every sort key cannot be split between range partitions,
+    so a large group of copies would land on one task. ``split_copies``
+    appends a row id taken where ``df`` is read as the last sort key, which
+    spreads copies over the ranges; it is deterministic (and so safe on task
+    retries) when ``df`` is a table scan or a projection of one, not the
+    output of a shuffle.
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    order = list(order)
+    if split_copies:
+        df = df.withColumn("_copy", F.monotonically_increasing_id())
+        order.append(F.col("_copy").asc())
+    sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + order
     ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     ranged = materialize(
         ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
@@ -72,7 +84,7 @@ def number_rows(
     joined = ranged.join(counts, reduce(lambda a, b: a & b, cond), "inner")
     return joined.withColumn(
         name, (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("long")
-    ).drop("_pid", "_idx", "_cpid", "_first", "_before", *[f"_c_{g}" for g in group_cols])
+    ).drop("_pid", "_idx", "_cpid", "_first", "_before", "_copy", *[f"_c_{g}" for g in group_cols])
 
 
 def _text_key(c: str) -> Column:
@@ -108,9 +120,11 @@ def audit_sort_order() -> list[Column]:
 
 
 def order_audit(stock: DataFrame) -> DataFrame:
-    """Global position of each stock row in audit order; SKU and store break ties."""
+    """Global position of each stock row in audit order; SKU and store break
+    ties, and repeated copies of a row take consecutive positions (spread
+    over several range partitions when there are many of them)."""
     order = audit_sort_order() + [F.col("sku_id").asc_nulls_first(), F.col("store_id").asc_nulls_first()]
-    return number_rows(stock, order, name="pos")
+    return number_rows(stock, order, name="pos", split_copies=True)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the orders.

@@ -154,7 +154,9 @@ def extract_for_keys(
         ),
         "staged_rows",
     )
-    numbered = number_rows(staged, extract_sort_order(), group_cols=("request_id",), name="seq")
+    numbered = number_rows(
+        staged, extract_sort_order(), group_cols=("request_id",), name="seq", split_copies=True
+    )
     return numbered.select("request_id", "seq", *STAGING_COLUMNS)
 
 

@@ -120,3 +120,14 @@ def test_number_rows_matches_python_sort(spark, partitions):
         for pos, (_, _, i) in enumerate(sorted(items), start=1):
             expected[i] = pos
     assert got == expected
+
+
+def test_copies_spread_over_ranges(spark):
+    # One row repeated 3,000 times next to 1,000 distinct rows.
+    rows = [(1, "hot")] * 3000 + [(i, f"r{i}") for i in range(2, 1002)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    numbered = number_rows(df, [F.col("k").asc()], num_partitions=6, split_copies=True)
+    got = numbered.collect()
+    assert sorted(r.pos for r in got) == list(range(1, 4001))
+    assert {r.pos for r in got if r.k == 1} == set(range(1, 3001))
+    assert numbered.columns == ["k", "v", "pos"]
