@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skuflow.operators.runs import orphan_runs
 from skuflow.plans.importer import build_import, fill_missing
+from skuflow.session import materialize
 from skuflow.sources.import_csv import write_import_files
 from skuflow.sources.staging_csv import read_staging_csv
 
@@ -30,8 +31,12 @@ def import_landed_files(
     out_folder: str,
     batch_id: int,
 ) -> None:
-    """Validate and import one batch of landed staging files."""
-    staging = read_staging_csv(spark, landing, files=paths)
+    """Validate and import one batch of landed staging files.
+
+    The batch's files are parsed once into a table in the shared folder;
+    validation, the import passes and the write all read that table.
+    """
+    staging = materialize(read_staging_csv(spark, landing, files=paths), "landed_staging")
     rejected = orphan_runs(fill_missing(staging))
     (
         rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
