@@ -135,19 +135,19 @@ def read_source_table(
     return spark.read.jdbc(url, table, properties=props)
 
 
-def write_snapshot(df: DataFrame, folder: str, name: str, files_per_partition: int = 64) -> str:
+def write_snapshot(df: DataFrame, folder: str, name: str, files: int | None = None) -> str:
     """Write one relation as a partitioned, sorted Parquet snapshot.
 
-    Rows are range-partitioned on (partition columns, sort key) so that each
+    Rows are range-partitioned on (partition columns, sort key) into
+    ``files`` ranges (default: the session's shuffle partitions) so that each
     store's data spreads over many files of similar size instead of one task
     per store, and each file covers a narrow key range.
     """
     part_cols = SNAPSHOT_PARTITIONS.get(name, ())
     sort_cols = SNAPSHOT_SORT.get(name, ())
     out = table_path(folder, name)
-    keyed = df.repartitionByRange(files_per_partition, *part_cols, *sort_cols) if (
-        part_cols or sort_cols
-    ) else df
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keyed = df.repartitionByRange(n, *part_cols, *sort_cols) if (part_cols or sort_cols) else df
     keyed = keyed.sortWithinPartitions(*part_cols, *sort_cols) if (part_cols or sort_cols) else keyed
     writer = keyed.write.mode("errorifexists")
     if part_cols:
@@ -160,7 +160,7 @@ def load_pos_snapshot(
     spark: SparkSession,
     readers: dict[str, DataFrame],
     folder: str,
-    files_per_partition: int = 64,
+    files: int | None = None,
 ) -> DataFrame:
     """Snapshot the four point-of-sale relations for the other jobs.
 
@@ -172,7 +172,7 @@ def load_pos_snapshot(
     counts = []
     for name in POS_RELATIONS:
         df = _typed(readers[name], SCHEMAS[name])
-        write_snapshot(df, folder, name, files_per_partition)
+        write_snapshot(df, folder, name, files)
         back = read_table(spark, folder, name)
         part = SNAPSHOT_PARTITIONS.get(name, ())
         part_value = F.col(part[0]).cast("string") if part else F.lit(None).cast("string")

@@ -50,7 +50,7 @@ def test_publish_and_write_matches_publish(spark, sf0001):
 def test_pos_snapshot_layout(spark, sf0001):
     src = tables(spark, sf0001)
     folder = tempfile.mkdtemp(prefix="snapshot-")
-    counts = load_pos_snapshot(spark, {n: getattr(src, n) for n in POS_RELATIONS}, folder, files_per_partition=4)
+    counts = load_pos_snapshot(spark, {n: getattr(src, n) for n in POS_RELATIONS}, folder, files=4)
     by_table = {}
     for r in counts.collect():
         by_table[r.table_name] = by_table.get(r.table_name, 0) + r.rows
