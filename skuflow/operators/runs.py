@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from skuflow.functions import sql
 from skuflow.functions.text import is_blank
 
+# Records per block of the order-dependent passes: a window task holds at
+# most one block of one file.
 RUN_BLOCK_ROWS = 1 << 16
 BLOCK_COL = "run_block"
 

@@ -18,6 +18,7 @@ from skuflow.functions.text import key
 from skuflow.operators.filters import DEFAULT_STORE, active_condition, filter_active, filter_store
 from skuflow.sources.keys import BARCODE_KIND, request_key_set
 
+# Name under which the current listed-styles set is registered.
 LISTED_STYLES_VIEW = "listed_styles"
 
 

@@ -28,7 +28,9 @@ from skuflow.plans.importer import IMPORT_LABELS, build_import, fill_missing
 from skuflow.sources.csv_files import write_one_file_per_group
 from skuflow.sources.files import FileSystem
 
+# Import files are named NewProducts<yyyy-MM-dd_HHmm>.csv after the run time.
 FILE_PREFIX = "NewProducts"
+# Folder key of the staging file an import file was built from.
 GROUP_COL = "file_name"
 
 
