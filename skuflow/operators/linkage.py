@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skuflow.functions import sql
 from skuflow.functions.text import is_blank, key
 from skuflow.operators.joins import UPC_LOOKUP_TYPE
 from skuflow.session import materialize
@@ -92,3 +93,29 @@ def barcode_linked_styles(tickets: DataFrame, sku_lookups: DataFrame) -> DataFra
     """Style ids in components of two or more, with the least style id of
     their component: style_id, component_id."""
     return connected_components(style_code_edges(tickets, sku_lookups))
+
+
+# Reference SQL (DuckDB, tables as views under their names): components by
+# recursive reachability over shared codes; practical for test-sized data.
+BARCODE_LINKED_STYLES_SQL = f"""
+WITH RECURSIVE
+codes AS (
+  SELECT DISTINCT sku_id, {sql.key('lookup')} AS code FROM pos_tickets WHERE NOT {sql.blank('lookup')}
+  UNION
+  SELECT DISTINCT sku_id, {sql.key('lookup')} FROM sku_lookups WHERE typ = 1 AND NOT {sql.blank('lookup')}
+),
+pairs AS (
+  SELECT DISTINCT c.code, t.style_id FROM codes c JOIN (SELECT DISTINCT sku_id, style_id FROM pos_tickets) t
+    ON t.sku_id = c.sku_id
+),
+edges AS (
+  SELECT * FROM pairs WHERE code IN (SELECT code FROM pairs GROUP BY code HAVING count(DISTINCT style_id) >= 2)
+),
+reach(style_id, other) AS (
+  SELECT DISTINCT style_id, style_id FROM edges
+  UNION
+  SELECT e2.style_id, r.other
+  FROM reach r JOIN edges e1 ON e1.style_id = r.style_id JOIN edges e2 ON e2.code = e1.code
+)
+SELECT style_id, min(other) AS component_id FROM reach GROUP BY style_id
+"""
