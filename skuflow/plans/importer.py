@@ -33,6 +33,7 @@ from skuflow.functions.text import (
 )
 from skuflow.operators.joins import DEFAULT_PROFILE, assign_shipping_profile
 from skuflow.operators.runs import (
+    RUN_BLOCK_ROWS,
     drop_unbarcoded_variants,
     orphan_runs,
     segment_product_runs,
@@ -86,10 +87,10 @@ def fill_missing(staging: DataFrame) -> DataFrame:
     return staging.select("file_name", "rec_no", *cols)
 
 
-def staging_runs(staging: DataFrame, fill: bool = True) -> DataFrame:
+def staging_runs(staging: DataFrame, fill: bool = True, block_rows: int = RUN_BLOCK_ROWS) -> DataFrame:
     """Staging rows with run structure and the header's price and item type."""
     rows = fill_missing(staging) if fill else staging
-    return segment_product_runs(rows, carry=("price", "item_type"))
+    return segment_product_runs(rows, carry=("price", "item_type"), block_rows=block_rows)
 
 
 def header_keywords() -> Column:
@@ -159,14 +160,18 @@ def import_rows(runs: DataFrame, profiles: DataFrame | None) -> DataFrame:
     return profiled.select("file_name", "pos", "rec_no", *[values[c].alias(c) for c in IMPORT_COLUMNS])
 
 
-def build_import(staging: DataFrame, profiles: DataFrame) -> DataFrame:
+def build_import(
+    staging: DataFrame, profiles: DataFrame, block_rows: int = RUN_BLOCK_ROWS
+) -> DataFrame:
     """Storefront import rows of every valid staging file, numbered by ``pos``.
 
     Columns: file_name, pos, rec_no, then the 23 import columns. ``pos``
     counts a file's rows from 1 in record order, so each product precedes its
-    variants and a product that reappears is emitted again.
+    variants and a product that reappears is emitted again. ``block_rows``
+    sets how many records one window task handles (see
+    :mod:`skuflow.operators.runs`); results do not depend on it.
     """
-    return import_rows(staging_runs(staging), profiles)
+    return import_rows(staging_runs(staging, block_rows=block_rows), profiles)
 
 
 def interleave_import_rows(staging: DataFrame) -> DataFrame:

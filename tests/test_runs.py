@@ -11,6 +11,9 @@ import random
 import pytest
 
 from skuflow.operators.runs import orphan_runs, segment_product_runs
+from skuflow.plans.importer import BUILD_IMPORT_SQL, build_import
+from skuflow.sources.tables import read_table
+from tests.compare import assert_same
 
 SCHEMA = "file_name string, rec_no long, product string, price string, item_type string, primary_barcode string"
 
@@ -120,3 +123,10 @@ def test_orphan_run_reports_first_record(spark):
     rows = [("f", 2, "A", "1", "1", None), ("f", 3, "B", "1", None, "77"), ("f", 4, "C", "1", None, "78")]
     df = spark.createDataFrame(rows, SCHEMA)
     assert [tuple(r) for r in orphan_runs(df, block_rows=1).collect()] == [("f", 3)]
+
+
+@pytest.mark.parametrize("block_rows", [1, 7])
+def test_import_with_small_blocks_matches_reference_sql(spark, sf001, block_rows):
+    staging = read_table(spark, sf001, "staging_rows")
+    profiles = read_table(spark, sf001, "shipping_profiles")
+    assert_same(build_import(staging, profiles, block_rows=block_rows), sf001, BUILD_IMPORT_SQL)
