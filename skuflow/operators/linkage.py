@@ -76,14 +76,16 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
             )
         )
-        jumped = materialize(jumped, "linkage_labels")
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "style_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        # Labels only decrease, so the round changed something exactly when
+        # some label is below the one it had before the round.
+        jumped = materialize(
+            jumped.join(labels.withColumnRenamed("label", "_old"), "style_id").withColumn(
+                "_changed", F.col("label") < F.col("_old")
+            ).drop("_old"),
+            "linkage_labels",
         )
-        labels = jumped
+        changed = jumped.where(F.col("_changed")).limit(1).count()
+        labels = jumped.drop("_changed")
         if changed == 0:
             return labels.select("style_id", F.col("label").alias("component_id"))
     raise RuntimeError(f"component labels still changing after {max_rounds} rounds")
