@@ -99,10 +99,8 @@ def test_parse_keywords_keeps_case_variants_and_order(spark):
 
 
 def test_clean_name_strips_no_break_space(spark):
-    assert column(spark, [" Cup/Lid: 8\" & more  ", None], text.clean_product_name) == [
-        'Cup Lid  8"  more',
-        "",
-    ]
+    name = "\u00a0 Cup/Lid: 8\" & more \u00a0"
+    assert column(spark, [name, None], text.clean_product_name) == ['Cup Lid  8"  more', ""]
 
 
 def test_normalize_size_and_color(spark):
