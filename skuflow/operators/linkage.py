@@ -1,13 +1,9 @@
 """Styles linked through shared barcodes, as connected components.
 
 Two style ids are linked when SKUs of each share a code (a ticket's primary
-barcode or a UPC). Links are never expanded into style pairs: the graph is
-kept bipartite (code -- style) and components are found by min-label
-propagation with pointer jumping, each round a few grouped joins. A code held
-by a huge number of styles is one group of a partial aggregation, not a
-quadratic set of pairs. Labels are written every round to a table in the
-shared folder, which cuts the lineage and lets a lost executor's work be
-recomputed from the last round instead of from the start.
+barcode or a UPC). Links are never expanded into style pairs: every style that
+carries a code is linked to the least style that does, which connects the same
+styles with one edge per style and code.
 """
 
 from __future__ import annotations
@@ -17,13 +13,8 @@ from pyspark.sql import functions as F
 
 from skuflow.functions import sql
 from skuflow.functions.text import is_blank, key
+from skuflow.operators.components import connected_components
 from skuflow.operators.joins import UPC_LOOKUP_TYPE
-from skuflow.session import materialize
-
-# Rounds after which propagation is declared not converging (each round at
-# least halves the remaining label distance, so real data needs far fewer).
-MAX_ROUNDS = 64
-
 
 def sku_codes(tickets: DataFrame, sku_lookups: DataFrame) -> DataFrame:
     """Distinct (sku_id, code): ticket barcodes and UPCs by key, blanks ignored."""
@@ -50,51 +41,15 @@ def style_code_edges(tickets: DataFrame, sku_lookups: DataFrame) -> DataFrame:
     return edges.join(shared, "code", "left_semi")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component of every style in a (code, style_id) graph: style_id, component_id.
-
-    The component id is the least style id of the component.
-    """
-    edges = materialize(edges, "linkage_edges")
-    labels = materialize(
-        edges.select("style_id").distinct().withColumn("label", F.col("style_id")), "linkage_labels"
-    )
-    for _ in range(max_rounds):
-        code_label = edges.join(labels, "style_id").groupBy("code").agg(F.min("label").alias("label"))
-        reached = (
-            edges.join(code_label, "code").groupBy("style_id").agg(F.min("label").alias("reached"))
-        )
-        stepped = labels.join(reached, "style_id", "left").select(
-            "style_id", F.least("label", F.coalesce("reached", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of your label.
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.style_id"), "left")
-            .select(
-                F.col("s.style_id").alias("style_id"),
-                F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-            )
-        )
-        # Labels only decrease, so the round changed something exactly when
-        # some label is below the one it had before the round.
-        jumped = materialize(
-            jumped.join(labels.withColumnRenamed("label", "_old"), "style_id").withColumn(
-                "_changed", F.col("label") < F.col("_old")
-            ).drop("_old"),
-            "linkage_labels",
-        )
-        changed = jumped.where(F.col("_changed")).limit(1).count()
-        labels = jumped.drop("_changed")
-        if changed == 0:
-            return labels.select("style_id", F.col("label").alias("component_id"))
-    raise RuntimeError(f"component labels still changing after {max_rounds} rounds")
-
-
 def barcode_linked_styles(tickets: DataFrame, sku_lookups: DataFrame) -> DataFrame:
     """Style ids in components of two or more, with the least style id of
     their component: style_id, component_id."""
-    return connected_components(style_code_edges(tickets, sku_lookups))
+    carried = style_code_edges(tickets, sku_lookups)
+    least = carried.groupBy("code").agg(F.min("style_id").alias("dst"))
+    edges = carried.join(least, "code").select(F.col("style_id").alias("src"), "dst")
+    return connected_components(edges).select(
+        F.col("node").alias("style_id"), F.col("component").alias("component_id")
+    )
 
 
 # Reference SQL (DuckDB, tables as views under their names): components by

@@ -84,3 +84,34 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one run, in a folder of their own.
+
+    ``table`` writes a DataFrame below the shared folder and reads it back;
+    ``drop`` removes tables of this workspace that no later step reads.
+    Nothing outside the workspace's own, freshly named folder is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = fresh_dir(spark, purpose)
+        self._tables = 0
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the next table and return a scan of it."""
+        self._tables += 1
+        path = f"{self.root}/{self._tables:03d}-{name}"
+        df.write.mode("errorifexists").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        table._workspace_path = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove the files of tables that this workspace wrote."""
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(table._workspace_path)
+            if not table._workspace_path.startswith(f"{self.root}/"):
+                raise ValueError(f"not a table of this workspace: {table._workspace_path}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
