@@ -12,7 +12,9 @@ than lengths, however many documents there are.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,18 +31,32 @@ END_ID = 1
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 BLOCK_BYTES = 1 << 22
+SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|$)")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(rest)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class WordTokens:
-    """Token ids of texts, word by word.
+    """Token ids of texts, word by word, for a lower-case byte-level tokenizer.
 
-    The tokenizer drops white space and never joins what it separates, so each
-    distinct word is tokenised once and looked up from then on.
+    The tokenizer drops white space and never joins what it separates, nor
+    letters and a sentence mark, so each distinct word is tokenised once and
+    looked up from then on. Words that the tokenizer's normalising and
+    splitting rules leave as they are go to its merge model directly.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = Tokenizer(self.tokenizer.model)
         self._forget()
 
     def _forget(self) -> None:
@@ -49,10 +65,13 @@ class WordTokens:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False
-        )
-        ids = [e.ids for e in found]
+        texts = [w.decode("utf-8", "replace") for w in words]
+        whole = [t.isalpha() and t == t.lower() and is_normalized("NFC", t) for t in texts]
+        plain = [w.decode("latin-1").translate(BYTE_LETTERS) for w, own in zip(words, whole) if own]
+        direct = iter(self.merges.encode_batch_fast(plain, add_special_tokens=False))
+        others = [t for t, own in zip(texts, whole) if not own]
+        ruled = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids = [next(direct if own else ruled).ids for own in whole]
         ends = np.cumsum([len(x) for x in ids]) + self.ends[-1]
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], "<u4")])
@@ -60,7 +79,7 @@ class WordTokens:
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the length of each."""
-        split = [t.split() for t in texts]
+        split = [(t if b"<|" in t else SENTENCE_MARK.sub(rb" \1", t.lower())).split() for t in texts]
         words = [w for s in split for w in s]
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuflow.llm import curve_shards, exact, packing, quality, simhash
+from skuflow.llm import curve_shards, exact, packing, quality, simhash, substrings
 from skuflow.session import fresh_dir
 
 SHARDS = 40
@@ -83,3 +83,10 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicate_groups(_read(spark, data_dir, "documents"))
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    cut = substrings.remove_repeated_passages(_read(spark, data_dir, "documents"))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
