@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuflow.llm import curve_shards, exact, packing, quality, simhash, substrings
+from skuflow.llm import curve_shards, exact, neighbours, packing, quality, simhash, substrings
 from skuflow.session import fresh_dir
 
 SHARDS = 40
@@ -90,3 +90,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substrings.remove_repeated_passages(_read(spark, data_dir, "documents"))
     words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all embeddings."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
