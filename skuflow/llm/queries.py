@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuflow.llm import curve_shards, exact, neighbours, packing, quality, simhash, substrings
+from skuflow.llm import curve_shards, exact, lines, neighbours, packing, quality, simhash, substrings
 from skuflow.session import fresh_dir
 
 SHARDS = 40
@@ -96,3 +96,8 @@ def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, among all embeddings."""
     vectors = _read(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with one line of each group of equal or similar lines across the corpus."""
+    return lines.deduplicate_lines(_read(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
