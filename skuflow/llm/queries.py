@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuflow.llm import curve_shards, exact, lines, neighbours, packing, quality, simhash, substrings
+from skuflow.llm import curve_shards, exact, lines, neighbours, packing, pieces, quality, simhash, substrings
 from skuflow.session import fresh_dir
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -101,3 +102,12 @@ def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with one line of each group of equal or similar lines across the corpus."""
     return lines.deduplicate_lines(_read(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, chunk by chunk, with a checksum of the text they decode to."""
+    model = tokenizer_file(PIECES)
+    encoded = pieces.encode_pieces(_read(spark, data_dir, "documents"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", "chunk", "ids", F.crc32(F.encode("text", "UTF-8")).alias("decoded_crc32")
+    )
