@@ -29,6 +29,7 @@ from skuflow.session import Workspace
 SPACE = "▁"
 #: No piece has a space after another character, so these parts of a text are independent.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+MARKS = ".,;:!?"
 #: Characters that no piece covers cost so much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 CHUNK_CHARS = 1 << 16
@@ -54,6 +55,11 @@ class Pieces:
         ]
         self.known = {self.spelling[i]: (model.get_score(i), i) for i in plain}
         self.longest = max(map(len, self.known))
+        self.beginnings = {piece[:i] for piece in self.known for i in range(1, len(piece) + 1)}
+        # Where no piece joins a letter to a mark, what stands before and
+        # after is independent as well.
+        marks = "".join(m for m in MARKS if not any(re.search(rf"\w{re.escape(m)}", x) for x in self.known))
+        self.border = re.compile(rf"(?<=\w)(?=[{re.escape(marks)}])" if marks else "(?!)")
         self.unknown_score = min(score for score, _ in self.known.values()) - UNKNOWN_PENALTY
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.as_bytes = [s.replace(SPACE, " ").encode("utf-8", "surrogatepass") for s in self.spelling]
@@ -72,11 +78,14 @@ class Pieces:
             if best[i] == -np.inf:
                 continue
             for end in range(i + 1, min(i + self.longest, len(text)) + 1):
-                found = self.known.get(text[i:end])
+                piece = text[i:end]
+                found = self.known.get(piece)
                 if found or end == i + 1:
                     score = best[i] + (found[0] if found else self.unknown_score)
                     if score > best[end]:
                         best[end], origin[end] = score, i
+                if piece not in self.beginnings:
+                    break
         return best, origin
 
     def back(self, text: str, origin: list[int], start: int, end: int) -> list[int]:
@@ -95,8 +104,14 @@ class Pieces:
         if found is None:
             if len(self.words) >= REMEMBERED_WORDS:
                 self.words.clear()
-            best, origin = self.forward(word, 0, len(word))
-            found = self.words[word] = best[-1], self.back(word, origin, 0, len(word))
+            border = self.border.search(word)
+            if border:
+                (a, left), (b, right) = self.word(word[: border.start()]), self.word(word[border.start() :])
+                found = a + b, left + right
+            else:
+                best, origin = self.forward(word, 0, len(word))
+                found = best[-1], self.back(word, origin, 0, len(word))
+            self.words[word] = found
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -105,7 +120,7 @@ class Pieces:
 
     def _inner_words(self, text: str, size: int) -> tuple[int, list[str], int]:
         """First and last place between words in a chunk of ``size`` characters, and the words between them."""
-        bounds = [m.start() for m in WORD.finditer(text) if 0 < m.start() <= size]
+        bounds = [m.start() for m in WORD.finditer(text) if self.longest <= m.start() + 1 <= size + 1]
         if size == len(text):
             bounds.append(size)
         if not bounds:
