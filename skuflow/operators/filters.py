@@ -16,8 +16,8 @@ DEFAULT_STORE = 1
 # and blank.
 EXCLUDED_SEASONS = ("NSTOCK", "DISCO", "SO", "")
 
-# Departments matching this (case-insensitive) are impulse items such as
-# energy drinks and snacks, which are not sold online.
+# Stock of departments with this pattern in their name, in any case, is left
+# out of the online catalog.
 IMPULSE_PATTERN = "%impulse%"
 
 

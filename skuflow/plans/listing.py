@@ -128,7 +128,7 @@ def stale_listings(listed: DataFrame, styles: DataFrame, stock: DataFrame) -> Da
         .agg(F.min("listed_style").alias("listed_style"))
     )
     masters = styles.where(F.col("style").isNotNull()).groupBy(key("style").alias("_k")).agg(
-        F.max(active_condition()).alias("_active")
+        F.max(F.coalesce(active_condition(), F.lit(False))).alias("_active")
     )
     on_hand = stock.where(F.col("style").isNotNull()).groupBy(key("style").alias("_k")).agg(
         F.sum("qoh").alias("_qoh")
@@ -147,7 +147,7 @@ WITH codes AS (
   SELECT lower(rtrim(listed_style)) AS k, min(listed_style) AS listed_style
   FROM listed_styles WHERE listed_style IS NOT NULL GROUP BY 1
 ), masters AS (
-  SELECT lower(rtrim(style)) AS k, bool_or(lower(rtrim(status_finish)) = 'n') AS active
+  SELECT lower(rtrim(style)) AS k, bool_or(coalesce(lower(rtrim(status_finish)) = 'n', false)) AS active
   FROM pos_styles WHERE style IS NOT NULL GROUP BY 1
 ), on_hand AS (
   SELECT lower(rtrim(style)) AS k, sum(qoh) AS qoh FROM stock_report WHERE style IS NOT NULL GROUP BY 1

@@ -8,8 +8,8 @@ Spark read the written files back with the staging file name as a column.
 * Rows are in position order, so each product precedes its variants.
 * Values are written exactly (UTF-8, quoted only where CSV needs it).
 * A target that already exists fails the run instead of being overwritten.
-* A staging file that already has a completed import file (from an earlier,
-  interrupted run) is skipped, so a restart never writes a file twice.
+* A run is named by its time. A restart under the same time skips the files
+  that the run had completed; a later run writes new files beside the old.
 * Files are first written under a private folder and only moved to their
   final names after the Spark write has succeeded, so a failed run leaves no
   partial import file.
@@ -45,20 +45,20 @@ def import_file_target(stamp: str):
     return target
 
 
-def completed_files(spark: SparkSession, folder: str) -> list[str]:
-    """Staging file names that already have a completed import file."""
+def completed_files(spark: SparkSession, folder: str, stamp: str = "") -> list[str]:
+    """Staging file names that have a completed import file of the run ``stamp`` (of any run if empty)."""
     fs = FileSystem(spark, folder)
     done = []
     for d in fs.list_dirs(folder):
         name = d.rstrip("/").rsplit("/", 1)[-1]
         if name.startswith(f"{GROUP_COL}=") and fs.list_files(d, ".csv"):
-            if any(f.rsplit("/", 1)[-1].startswith(FILE_PREFIX) for f in fs.list_files(d, ".csv")):
+            if any(f.rsplit("/", 1)[-1].startswith(FILE_PREFIX + stamp) for f in fs.list_files(d, ".csv")):
                 done.append(unquote(name[len(GROUP_COL) + 1:]))
     return done
 
 
-def read_import_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read written import files back: file_name plus the 23 labelled columns."""
+def read_import_files(spark: SparkSession, folder: str, stamp: str = "") -> DataFrame:
+    """Read import files of one run or of all back: file_name plus the 23 labelled columns."""
     schema = ", ".join(f"`{label}` string" for label in IMPORT_LABELS.values()) + f", {GROUP_COL} string"
     return (
         spark.read.schema(schema)
@@ -66,16 +66,16 @@ def read_import_files(spark: SparkSession, folder: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", "true")
         .option("basePath", folder)
-        .csv(f"{folder.rstrip('/')}/{GROUP_COL}=*/{FILE_PREFIX}*.csv")
+        .csv(f"{folder.rstrip('/')}/{GROUP_COL}=*/{FILE_PREFIX}{stamp}*.csv")
     )
 
 
-def written_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per written import file: file_name, data_rows."""
+def written_file_report(spark: SparkSession, folder: str, stamp: str = "") -> DataFrame:
+    """One row per staging file with import files of one run or of all: file_name, data_rows."""
     fs = FileSystem(spark, folder)
-    if not fs.exists(folder) or not completed_files(spark, folder):
+    if not fs.exists(folder) or not completed_files(spark, folder, stamp):
         return spark.createDataFrame([], f"{GROUP_COL} string, data_rows bigint")
-    return read_import_files(spark, folder).groupBy(GROUP_COL).agg(F.count(F.lit(1)).alias("data_rows"))
+    return read_import_files(spark, folder, stamp).groupBy(GROUP_COL).agg(F.count(F.lit(1)).alias("data_rows"))
 
 
 def write_import_files(
@@ -88,17 +88,17 @@ def write_import_files(
     """Write one import CSV per staging file and report what is written.
 
     ``rows`` has ``group_col``, ``pos`` and the 23 import columns (as
-    :func:`skuflow.plans.importer.build_import` returns). With ``resume``
-    (a restart), staging files that already have a completed import file in
-    ``folder`` are skipped; without it, any existing target fails the run
-    before anything is moved. Returns file_name, data_rows for every import
-    file in ``folder``.
+    :func:`skuflow.plans.importer.build_import` returns). With ``resume``,
+    files that a run of the same ``run_ts`` has completed are skipped, which is
+    how an interrupted run is finished; without it, any existing target fails
+    the run before anything is moved. Returns file_name, data_rows for this
+    run's import files.
     """
     spark = rows.sparkSession
     stamp = run_stamp(run_ts or datetime.now())
     if group_col != GROUP_COL:
         rows = rows.withColumn(GROUP_COL, F.col(group_col).cast("string"))
-    done = completed_files(spark, folder) if resume else []
+    done = completed_files(spark, folder, stamp) if resume else []
     if done:
         skip = spark.createDataFrame([(d,) for d in done], f"{GROUP_COL} string")
         rows = rows.join(skip, GROUP_COL, "left_anti")
@@ -112,7 +112,7 @@ def write_import_files(
         quote_all=False,
         on_existing="fail",
     )
-    return written_file_report(spark, folder)
+    return written_file_report(spark, folder, stamp)
 
 
 class OrphanRunError(ValueError):

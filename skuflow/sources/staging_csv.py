@@ -40,12 +40,17 @@ STAGING_LABELS = {
     "row_priority": "RowPriority",
 }
 
-# Fields parsed per record; columns beyond this are ignored.
-MAX_FIELDS = 24
+
+def _field_count(spark: SparkSession, paths: str | list[str], glob: str) -> int:
+    """At least as many fields as the widest header has: commas in the lines of the files' first blocks, and one."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(paths)
+    top = lines.where(F.col("_metadata.file_block_start") == 0)
+    return top.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
 
 
 def _raw_records(spark: SparkSession, paths: str | list[str], glob: str, multi_line: bool) -> DataFrame:
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
+    names = [f"_c{i}" for i in range(_field_count(spark, paths, glob))]
+    schema = ", ".join(f"{name} string" for name in names)
     return (
         spark.read.schema(schema)
         .option("header", "false")
@@ -58,7 +63,7 @@ def _raw_records(spark: SparkSession, paths: str | list[str], glob: str, multi_l
         .option("mode", "PERMISSIVE")
         .csv(paths)
         .select(
-            *[F.col(f"_c{i}") for i in range(MAX_FIELDS)],
+            *names,
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_idx"),
@@ -75,7 +80,7 @@ def number_file_records(raw: DataFrame) -> DataFrame:
     ``_c0`` .. ``_cN``. Both facts come from one summary row per split, so
     the files are read twice: once for the summary, once for the records.
     """
-    fields = F.struct(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)])
+    fields = F.struct(*[name for name in raw.columns if name.startswith("_c")])
     by_split = Window.partitionBy("_path").orderBy("_split")
     splits = (
         raw.groupBy("_path", "_split")
@@ -127,12 +132,11 @@ def read_staging_csv(
     paths = require_paths(spark, files) if files else require_paths(spark, root)[0]
     numbered = number_file_records(_raw_records(spark, paths, glob, multi_line))
     data = numbered.where(F.col("_rec") >= 2)
-    header_names = [
-        F.lower(strip(F.regexp_replace(F.col(f"_head._c{i}"), "^\ufeff", ""))) for i in range(MAX_FIELDS)
-    ]
+    fields = [name for name in numbered.columns if name.startswith("_c")]
+    header_names = [F.lower(strip(F.regexp_replace(F.col(f"_head.{name}"), "^\ufeff", ""))) for name in fields]
     cols = [
         F.coalesce(
-            *[F.when(header_names[i] == F.lit(label.lower()), F.col(f"_c{i}")) for i in range(MAX_FIELDS)],
+            *[F.when(header == F.lit(label.lower()), F.col(name)) for header, name in zip(header_names, fields)],
             F.lit(""),
         ).alias(name)
         for name, label in STAGING_LABELS.items()

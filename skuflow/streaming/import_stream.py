@@ -12,6 +12,8 @@ of a batch) never writes a file twice. Rejected files are recorded per batch.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +47,14 @@ def import_landed_files(
         .partitionBy("batch_id")
         .parquet(f"{out_folder.rstrip('/')}/_rejected")
     )
-    write_import_files(build_import(staging, profiles), out_folder)
+    write_import_files(build_import(staging, profiles), out_folder, _run_time(spark, out_folder, batch_id))
+
+
+def _run_time(spark: SparkSession, out_folder: str, batch_id: int) -> datetime:
+    """Time of the batch's first attempt, so that a replay continues the same run."""
+    path = f"{out_folder.rstrip('/')}/_runs/batch_{batch_id}"
+    spark.createDataFrame([(datetime.now().isoformat(),)], "started string").coalesce(1).write.mode("ignore").parquet(path)
+    return datetime.fromisoformat(spark.read.schema("started string").parquet(path).first().started)
 
 
 def start_import_stream(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skuflow.functions import formats, text
 from skuflow.operators import aggregates, filters, joins
 from skuflow.plans.importer import build_import, import_diagnostics, validate_staging_files
+from skuflow.plans.listing import stale_listings
 
 STAGING_SCHEMA = (
     "file_name string, rec_no long, product string, search_keywords string, name string, "
@@ -192,3 +193,13 @@ def test_attach_upcs_fan_out(spark):
     )
     got = sorted((r.sku_id, r.upc) for r in joins.attach_upcs(tickets, lookups).collect())
     assert got == [(1, "u1"), (1, "u2"), (2, None), (3, None)]
+
+
+def test_stale_listing_reasons(spark):
+    listed = spark.createDataFrame([("a",), ("b ",), ("c",), ("d",), ("e",), (None,)], "listed_style string")
+    styles = spark.createDataFrame(
+        [("A", "N"), ("b", "Y"), ("c", None), ("D", "n"), (None, "N")], "style string, status_finish string"
+    )
+    stock = spark.createDataFrame([("a", 2), ("a", -1), ("d", 0), ("c", 5)], "style string, qoh int")
+    reasons = {r.listed_style: r.reason for r in stale_listings(listed, styles, stock).collect()}
+    assert reasons == {"b ": "inactive", "c": "inactive", "d": "no_stock", "e": "unknown_style"}

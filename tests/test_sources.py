@@ -153,6 +153,25 @@ def test_write_import_files_rules(spark):
     assert [n for n in os.listdir(f"{out}/file_name=a.csv") if not n.startswith(".")] == written
 
 
+def test_later_run_writes_corrected_prices(spark):
+    out = tempfile.mkdtemp(prefix="imports-")
+    january, february = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    write_import_files(build_import(_staging(spark), _profiles(spark)), out, january)
+    corrected = _staging(spark).replace({"1.00": "9.00"}, subset=["price"])
+    report = write_import_files(build_import(corrected, _profiles(spark)), out, february).collect()
+    assert [(r.file_name, r.data_rows) for r in report] == [("a.csv", 2)]
+    with open(f"{out}/file_name=a.csv/NewProducts2024-02-01_0000.csv", encoding="utf-8") as fh:
+        assert "9.00" in fh.read()
+
+
+def test_wide_staging_file(spark):
+    root = tempfile.mkdtemp(prefix="staging-")
+    with open(f"{root}/wide.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join([f"Extra {i}" for i in range(30)] + ["Product", "Primary Barcode"]) + "\n")
+        fh.write(",".join(["x"] * 30 + ["A1", "b1"]) + "\n")
+    assert [(r.rec_no, r["product"], r.primary_barcode) for r in read_staging_csv(spark, root).collect()] == [(2, "A1", "b1")]
+
+
 def test_existing_import_target_fails_without_resume(spark):
     out = tempfile.mkdtemp(prefix="imports-")
     rows = build_import(_staging(spark), _profiles(spark))
