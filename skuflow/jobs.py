@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the catalog tables as ``<table>.parquet`` (see
 :mod:`skuflow.sources.tables`). Every job reads whole tables and returns a
-lazy DataFrame; nothing is collected. Jobs that write files (staging or
+DataFrame; no table is collected. The extract, publish, ordering and linkage
+jobs run Spark jobs when called, others when read. Jobs that write files (staging or
 import CSVs, the listed-styles set, snapshots) write below the shared folder
 named by ``spark.checkpoint.dir``.
 """
