@@ -47,9 +47,14 @@ def _t(spark: SparkSession, data_dir: str):
     return tables(spark, data_dir)
 
 
-def _distinct_skus(df: DataFrame) -> DataFrame:
-    """One row per (sku_id, store_id); rows equal in both are copies."""
-    return df.dropDuplicates(["sku_id", "store_id"])
+def _distinct_skus(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per (sku_id, store_id), with the given columns.
+
+    Rows equal in both are copies, so the columns can be part of the grouping.
+    That keeps Spark on a hash aggregate, where picking the first string of a
+    group would sort the whole table.
+    """
+    return df.select("sku_id", "store_id", *columns).distinct()
 
 
 # ---------------------------------------------------------------- sources
@@ -89,7 +94,7 @@ def exclude_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    tickets = _distinct_skus(t.pos_tickets.select("sku_id", "store_id", "style_id"))
+    tickets = _distinct_skus(t.pos_tickets, "style_id")
     return joins.join_styles(tickets, t.pos_styles).select(
         "sku_id", "store_id", "style_id", "master_style", "master_description", "status_finish"
     )
@@ -97,14 +102,14 @@ def join_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_upcs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    tickets = _distinct_skus(t.pos_tickets.select("sku_id", "store_id"))
+    tickets = _distinct_skus(t.pos_tickets)
     return joins.attach_upcs(tickets, t.sku_lookups).select("sku_id", "store_id", "upc")
 
 
 def restrict_to_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     keys = request_key_set(t.request_keys, STYLE_KIND)
-    tickets = _distinct_skus(t.pos_tickets.select("sku_id", "store_id", "style"))
+    tickets = _distinct_skus(t.pos_tickets, "style")
     return joins.restrict_to_keys(tickets, keys, "style").select("request_id", "sku_id", "store_id")
 
 
@@ -268,21 +273,21 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- column operators
 
 
-def _tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _distinct_skus(_t(spark, data_dir).pos_tickets)
+def _tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _distinct_skus(_t(spark, data_dir).pos_tickets, *columns)
 
 
 def normalize_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tickets(spark, data_dir).select("sku_id", "store_id", "siz", size_of("siz").alias("size"))
+    return _tickets(spark, data_dir, "siz").select("sku_id", "store_id", "siz", size_of("siz").alias("size"))
 
 
 def normalize_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tickets(spark, data_dir).select("sku_id", "store_id", "attr1", color_of("attr1").alias("color"))
+    return _tickets(spark, data_dir, "attr1").select("sku_id", "store_id", "attr1", color_of("attr1").alias("color"))
 
 
 def normalize_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    tickets = _distinct_skus(t.pos_tickets.select("sku_id", "store_id", "lookup"))
+    tickets = _distinct_skus(t.pos_tickets, "lookup")
     return joins.attach_upcs(tickets, t.sku_lookups).select(
         "sku_id",
         "store_id",
@@ -292,33 +297,33 @@ def normalize_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tickets(spark, data_dir).select(
+    return _tickets(spark, data_dir, "brand", "of6").select(
         "sku_id", "store_id", quote_label("brand").alias("brand_q"), quote_label("of6").alias("vendor_q")
     )
 
 
 def classify_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tickets(spark, data_dir).select(
+    return _tickets(spark, data_dir, "typ", "of2").select(
         "sku_id", "store_id", "typ", "of2", item_type_of("typ", "of2").alias("item_type")
     )
 
 
-def _stock_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _distinct_skus(_t(spark, data_dir).stock_report)
+def _stock_skus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _distinct_skus(_t(spark, data_dir).stock_report, *columns)
 
 
 def escape_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stock_skus(spark, data_dir).select(
+    return _stock_skus(spark, data_dir, "description").select(
         "sku_id", "store_id", escape_quotes("description").alias("description_csv")
     )
 
 
 def format_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stock_skus(spark, data_dir).select("sku_id", "store_id", price_text("price").alias("retail_price"))
+    return _stock_skus(spark, data_dir, "price").select("sku_id", "store_id", price_text("price").alias("retail_price"))
 
 
 def format_received_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stock_skus(spark, data_dir).select(
+    return _stock_skus(spark, data_dir, "first_rcvd").select(
         "sku_id", "store_id", date_text("first_rcvd").alias("first_rcvd_text")
     )
 

@@ -59,9 +59,15 @@ def in_stock_groups(report: DataFrame) -> DataFrame:
 
 
 def distinct_styles(df: DataFrame, style_col: str = "style") -> DataFrame:
-    """One row per style code (by key), the least raw code of each group."""
+    """One row per style code (by key), the least raw code of each group.
+
+    The least of a string needs a sort-based aggregate, so it runs over the
+    distinct raw codes only.
+    """
     return (
         df.where(F.col(style_col).isNotNull())
+        .select(style_col)
+        .distinct()
         .groupBy(key(style_col).alias("_k"))
         .agg(F.min(style_col).alias("style"))
         .select("style")

@@ -1,7 +1,7 @@
 """Approximate stock statistics with bounded error and bounded memory.
 
 Both are ordinary grouped aggregations whose per-group state is a fixed-size
-sketch (HyperLogLog++ registers, a Greenwald-Khanna quantile summary), merged
+sketch (HyperLogLog registers, a Greenwald-Khanna quantile summary), merged
 map-side, so a brand or market group holding a third of all rows costs the
 same memory per task as a small one.
 """
@@ -13,23 +13,31 @@ from pyspark.sql import functions as F
 
 from skuflow.functions.text import key
 
-# Relative standard deviation of the distinct-count sketch. 1% keeps every
-# estimate well inside a 5% error bound (five standard deviations).
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's registers. 2**14 of them give
+# a standard error below 1%, so estimates stay well inside a 5% error bound.
+DISTINCT_LOG_REGISTERS = 14
 
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_skus_by_brand(stock: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_skus_by_brand(stock: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated number of distinct SKUs with positive stock per brand (by
-    key, null its own group): brand, sku_estimate."""
-    return (
+    key, null its own group): brand, sku_estimate.
+
+    Each spelling of a brand gets a sketch of its own; the few sketches are
+    then merged per key, next to the least spelling.
+    """
+    by_spelling = (
         stock.where(F.col("qoh") > 0)
-        .groupBy(key("brand").alias("_k"))
+        .groupBy("brand")
+        .agg(F.hll_sketch_agg("sku_id", log_registers).alias("_sketch"))
+    )
+    return (
+        by_spelling.groupBy(key("brand").alias("_k"))
         .agg(
             F.min("brand").alias("brand"),
-            F.approx_count_distinct("sku_id", rsd).cast("double").alias("sku_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("sku_estimate"),
         )
         .select("brand", "sku_estimate")
     )
