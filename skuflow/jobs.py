@@ -353,6 +353,14 @@ def extract_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_staging(t.pos_tickets, t.pos_styles, t.sku_lookups, t.request_keys)
 
 
+def extract_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every style request into a staging file of a fresh folder;
+    report the product and variant rows of each file."""
+    t = _t(spark, data_dir)
+    folder = fresh_dir(spark, "staging_files")
+    return extract.extract_to_files(t.pos_tickets, t.pos_styles, t.sku_lookups, t.request_keys, folder)
+
+
 def find_unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return audit.find_unlisted_stock(t.stock_report, t.pos_styles, t.listed_styles)

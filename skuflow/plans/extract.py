@@ -35,7 +35,7 @@ from skuflow.operators.joins import UPC_LOOKUP_TYPE, attach_upcs, restrict_to_ke
 from skuflow.operators.ordering import number_rows
 from skuflow.session import materialize
 from skuflow.sources.keys import STYLE_KIND, request_key_set
-from skuflow.sources.staging_csv import STAGING_LABELS
+from skuflow.sources.staging_csv import STAGING_LABELS, write_staging_files
 
 STAGING_COLUMNS = tuple(STAGING_LABELS)
 
@@ -176,6 +176,31 @@ def extract_staging(
     return extract_for_keys(tickets, styles, sku_lookups, keys, store_id)
 
 
+def extract_to_files(
+    tickets: DataFrame,
+    styles: DataFrame,
+    sku_lookups: DataFrame,
+    request_keys: DataFrame,
+    folder: str,
+    store_id: int = DEFAULT_STORE,
+) -> DataFrame:
+    """Extract every style-code request and write its staging CSV to ``folder``.
+
+    Each request gets a file, with the header only if nothing matches its
+    keys; an earlier file is replaced after the new one is complete. Returns
+    request_id, product_rows and variant_rows of every file.
+    """
+    staged = materialize(extract_staging(tickets, styles, sku_lookups, request_keys, store_id), "extract")
+    requests = request_keys.where((F.col("kind") == STYLE_KIND) & F.col("request_id").isNotNull())
+    requests = requests.select("request_id").distinct()
+    write_staging_files(staged, folder, requests=requests)
+    counts = staged.groupBy("request_id").agg(
+        F.count_if(F.col("row_priority") == 1).alias("product_rows"),
+        F.count_if(F.col("row_priority") == 0).alias("variant_rows"),
+    )
+    return requests.join(counts, "request_id", "left").fillna(0, ["product_rows", "variant_rows"])
+
+
 def extract_styles(
     tickets: DataFrame,
     styles: DataFrame,
@@ -259,3 +284,12 @@ FROM staged
 
 
 EXTRACT_STAGING_SQL = extract_sql(sql.request_keys_of("style"))
+
+EXTRACT_TO_FILES_SQL = f"""
+SELECT r.request_id,
+       count(*) FILTER (s.row_priority = 1) AS product_rows,
+       count(*) FILTER (s.row_priority = 0) AS variant_rows
+FROM (SELECT DISTINCT request_id FROM request_keys WHERE kind = 'style' AND request_id IS NOT NULL) r
+LEFT JOIN ({EXTRACT_STAGING_SQL}) s USING (request_id)
+GROUP BY r.request_id
+"""

@@ -157,12 +157,25 @@ def staging_file_target(folder: str, request_id: str) -> str:
     return f"{folder.rstrip('/')}/staging-{request_id}.csv"
 
 
-def write_staging_files(staged: DataFrame, folder: str, group_col: str = "request_id") -> dict[str, str]:
+def write_staging_files(
+    staged: DataFrame, folder: str, group_col: str = "request_id", requests: DataFrame | None = None
+) -> dict[str, str]:
     """Write one staging CSV per request, header first, every field quoted,
     rows in ``seq`` order. An existing file is replaced only after its
-    successor is completely written (the old one is kept aside)."""
+    successor is completely written (the old one is kept aside).
+
+    ``requests`` names the requests in ``group_col``; one without rows gets a
+    file with the header only. If left out, requests with rows get files.
+    """
+    # The header is written as each file's first row, because a writer that is
+    # given no row of a request makes no file for it.
+    headers = (staged if requests is None else requests).select(group_col).distinct()
+    headers = headers.select(
+        group_col, F.lit(0).alias("seq"), *[F.lit(label).alias(c) for c, label in STAGING_LABELS.items()]
+    )
+    rows = staged.select(group_col, "seq", *[F.col(c).cast("string") for c in STAGING_LABELS])
     return write_one_file_per_group(
-        staged,
+        headers.unionByName(rows),
         group_col,
         ["seq"],
         STAGING_LABELS,
@@ -170,4 +183,5 @@ def write_staging_files(staged: DataFrame, folder: str, group_col: str = "reques
         staging_file_target,
         quote_all=True,
         on_existing="keep",
+        header=False,
     )

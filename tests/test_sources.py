@@ -106,7 +106,9 @@ def test_write_staging_files_replaces_only_after_success(spark):
         lines = fh.read().splitlines()
     assert lines[0].startswith('"Product","Search Keywords","Name"')
     assert lines[1].startswith('"A","","say ""hi"""')
-    write_staging_files(staged, out)
+    write_staging_files(staged.where("request_id = 8"), out, requests=staged.select("request_id"))
+    with open(f"{out}/staging-7.csv", encoding="utf-8") as fh:
+        assert fh.read().splitlines() == lines[:1]
     kept = sorted(n for n in os.listdir(out) if n.startswith("staging-7.csv"))
     assert kept[0] == "staging-7.csv" and kept[1].startswith("staging-7.csv.replaced-")
 
