@@ -72,6 +72,15 @@ def test_similar_lines(docs, texts):
     assert found[0] is None
 
 
+def test_similar_lines_in_split_buckets(spark, monkeypatch):
+    """Made-up line whose words change one by one: neighbours are alike, the ends are not."""
+    monkeypatch.setattr(lines, "BLOCK_LINES", 3)
+    old, new = prose(30, 40).split(), prose(31, 40).split()
+    rows = [(i * 7 % 20, " ".join(new[: 2 * i] + old[2 * i :])) for i in range(20)] + [(20, prose(32, 40))]
+    found = lines.similar_lines(spark.createDataFrame(rows, "line_id long, line string")).collect()
+    assert {(r.line_id, r.group) for r in found} == {(i, 0) for i in range(20)} and len(found) == 20
+
+
 def test_near_duplicates(docs, texts):
     prints = [simhash.fingerprint(t) for t in encoded(texts)]
     group = list(range(len(texts)))
