@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from skuflow.session import Workspace, shuffle_partitions
 
 SPACES = " \t\n\x0b\x0c\r"
+#: File among those of an index with its number of buckets; Spark's readers pass over names that begin so.
+BUCKETS_FILE = "_buckets"
 
 
 def normalised(text: Column) -> Column:
@@ -29,14 +31,16 @@ def normalised(text: Column) -> Column:
 class DigestIndex:
     """An index of digests kept as Parquet below ``path``.
 
-    The bucket layout is stored in the file names, so a later session opens the
-    same index by naming the same path and number of buckets. ``path`` must lie
-    in storage that all executors share.
+    A new index gets ``buckets`` buckets, or as many as the session has shuffle
+    partitions. The number is stored with the index and holds for every later
+    session that opens the same path, whatever its settings. An index without a
+    stored number opens only under the number it was written with. ``path``
+    must lie in storage that all executors share.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or shuffle_partitions(spark)
+        self.buckets = self._stored_buckets(path, buckets or shuffle_partitions(spark))
         self.name = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
             f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT, keep_length BIGINT, group_size BIGINT) "
@@ -44,6 +48,29 @@ class DigestIndex:
             f"LOCATION '{path}'"
         )
 
+    def _stored_buckets(self, path: str, default: int) -> int:
+        """The number of buckets stored at ``path``; where there is none, ``default`` is stored."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(folder, BUCKETS_FILE)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(file):
+            stored = files.open(file)
+            try:
+                return stored.readInt()
+            finally:
+                stored.close()
+        if files.exists(folder):
+            bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)(?:\..*)?$", 1).try_cast("int")
+            digests = self.spark.read.schema("digest BINARY").parquet(path)
+            if digests.where(~bucket.eqNullSafe(F.pmod(F.hash("digest"), F.lit(default)))).limit(1).count():
+                raise ValueError(f"the index at {path} was not written with {default} buckets; name its number of buckets")
+        new = files.create(file, False)
+        try:
+            new.writeInt(default)
+        finally:
+            new.close()
+        return default
+
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 

@@ -100,6 +100,29 @@ def test_exact_duplicates_across_batches(spark, docs, texts):
     assert {(r.doc_id, r.kept) for r in exact.deduplicate(later, index).collect()} == {(100, False), (101, True)}
 
 
+def test_digest_index_opened_under_other_settings(spark):
+    """Without broadcast joins, as with a large index, buckets are joined one by one."""
+    path, other = fresh_dir(spark, "digests"), spark.newSession()
+    batch = [(i, f"text {i}") for i in range(40)]
+    exact.deduplicate(spark.createDataFrame(batch, "doc_id long, text string"), exact.DigestIndex(spark, path))
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    index = exact.DigestIndex(other, path)
+    again = other.createDataFrame(batch + [(40, "new")], "doc_id long, text string")
+    assert [r.doc_id for r in exact.deduplicate(again, index).collect() if r.kept] == [40]
+    assert other.read.parquet(path).count() == 41
+
+
+def test_digest_index_without_stored_buckets(spark):
+    path = fresh_dir(spark, "digests")
+    digests = spark.range(40).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS keep_id", "1L AS keep_length", "1L AS group_size")
+    digests.repartition(5, "digest").write.bucketBy(5, "digest").option("path", path).saveAsTable("unmarked_digests")
+    with pytest.raises(ValueError, match="buckets"):
+        exact.DigestIndex(spark, path, 4)
+    assert exact.DigestIndex(spark, path, 5).table().count() == 40
+    assert exact.DigestIndex(spark, path).buckets == 5
+
+
 def test_packing(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces, places = packing.pack_sequences(docs, file)
