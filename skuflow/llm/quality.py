@@ -173,10 +173,15 @@ def fit(trusted: np.ndarray, web: np.ndarray, prior: float | None = None, penalt
 
 
 def _sampled_features(texts: DataFrame, rows: int) -> np.ndarray:
-    """Features of about ``rows`` texts, chosen by a hash of the text so that any run takes the same."""
+    """Features of about ``rows`` texts, chosen by a hash so that any run takes the same.
+
+    The hash covers ``doc_id`` too: copies of a text are chosen one by one, in
+    proportion to their number. Only rows equal in both columns go together.
+    """
     total = texts.count()
     if total > rows:
-        texts = texts.where(F.pmod(F.xxhash64(F.col("text"), F.lit(7)), F.lit(1 << 20)) < int(rows / total * (1 << 20)))
+        place = F.pmod(F.xxhash64("doc_id", "text", F.lit(7)), F.lit(1 << 20))
+        texts = texts.where(place < int(rows / total * (1 << 20)))
     features = F.pandas_udf(lambda t: pd.Series(list(text_features(t))), ArrayType(DoubleType()))
     found = texts.select(features("text").alias("f")).toPandas()["f"]
     return np.array(found.tolist()).reshape(-1, 15)
@@ -185,7 +190,7 @@ def _sampled_features(texts: DataFrame, rows: int) -> np.ndarray:
 def train_quality_model(
     trusted: DataFrame, web: DataFrame, prior: float | None = None, sample_rows: int = SAMPLE_ROWS
 ) -> QualityModel:
-    """Learn from two tables with a ``text`` column; missing texts count as empty.
+    """Learn from two tables with the columns ``doc_id`` and ``text``; missing texts count as empty.
 
     Only features of at most about ``sample_rows`` texts of each table reach
     Spark's driver. ``prior`` skips the estimate of the share of good texts.

@@ -31,9 +31,9 @@ def held_out() -> F.Column:
 
 def learn_quality(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """A quality model from the documents marked good and the web text around them."""
-    web = _read(spark, data_dir, "documents").where(~held_out())
+    web = _read(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text")
     good = _read(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return quality.train_quality_model(web.join(good, "doc_id", "left_semi").select("text"), web.select("text"))
+    return quality.train_quality_model(web.join(good, "doc_id", "left_semi"), web)
 
 
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,14 @@ def test_quality_on_held_out_texts():
     assert (model.score(quality.text_features(junk[200:])) < 0.7).all()
 
 
+def test_quality_sample_holds_copies_in_proportion(spark):
+    """A third of the made-up texts are equal, a third missing."""
+    own = [text for i in range(1000) for text in ("same words here", None, prose(i, 5 + i % 7))]
+    found = quality._sampled_features(spark.createDataFrame(list(enumerate(own)), "doc_id long, text string"), 300)
+    same, missing = ((found == quality.text_features([text])).all(1).sum() for text in ("same words here", None))
+    assert 60 <= same <= 140 and 60 <= missing <= 140 and 240 <= len(found) <= 360
+
+
 def test_nearest_neighbours(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(300, 16))
