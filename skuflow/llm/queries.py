@@ -7,8 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuflow.llm import curve_shards, exact, lines, neighbours, packing, pieces, quality, simhash, substrings
-from skuflow.session import fresh_dir
+from skuflow.llm import (
+    curve_shards,
+    exact,
+    hard_negatives,
+    licences,
+    lines,
+    neighbours,
+    packing,
+    pieces,
+    quality,
+    simhash,
+    substrings,
+    vector_codes,
+)
+from skuflow.session import fresh_dir, materialize
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
@@ -111,3 +124,46 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.decode_pieces(encoded, model).select(
         "doc_id", "chunk", "ids", F.crc32(F.encode("text", "UTF-8")).alias("decoded_crc32")
     )
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and licence texts in every document."""
+    found = licences.scan_licences(_read(spark, data_dir, "documents"))
+    phrases = F.filter("spans", lambda span: span["kind"] == licences.PHRASE)
+    starts = F.transform(phrases, lambda span: span["first_word"])
+
+    def labels(spans: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        "score",
+    )
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with every seventh label moved on by one."""
+    vectors = _read(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with the error of its label and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_read(spark, data_dir, "embeddings"), keep=("label",))
+    coded = materialize(coded, "embedding_codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda index: F.lower(F.lpad(F.hex(index), 2, "0")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
