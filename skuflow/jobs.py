@@ -254,6 +254,13 @@ def write_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_csv.write_import_files(rows, fresh_dir(spark, "import_files"))
 
 
+def import_files_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import every staging file into a fresh folder; report per file what was
+    written, skipped or rejected."""
+    t = _t(spark, data_dir)
+    return import_csv.import_staging_files(t.staging_rows, t.shipping_profiles, fresh_dir(spark, "import_files"))
+
+
 # ---------------------------------------------------------------- ordering
 
 
@@ -367,9 +374,16 @@ def find_unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_unlisted_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the styles of the unlisted-stock worksheet into a staging file of
+    a fresh folder, and return its rows."""
     t = _t(spark, data_dir)
-    sheet = audit.find_unlisted_stock(t.stock_report, t.pos_styles, t.listed_styles, ordered=False)
-    return extract.extract_styles(t.pos_tickets, t.pos_styles, t.sku_lookups, sheet, code_col="product")
+    unlisted = audit.find_unlisted_stock(t.stock_report, t.pos_styles, t.listed_styles).select(
+        F.col("product").alias("unlisted")
+    )
+    folder = fresh_dir(spark, "staging_files")
+    return extract.extract_styles(
+        t.pos_tickets, t.pos_styles, t.sku_lookups, unlisted, code_col="unlisted", folder=folder
+    )
 
 
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

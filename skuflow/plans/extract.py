@@ -187,13 +187,14 @@ def extract_to_files(
     """Extract every style-code request and write its staging CSV to ``folder``.
 
     Each request gets a file, with the header only if nothing matches its
-    keys; an earlier file is replaced after the new one is complete. Returns
-    request_id, product_rows and variant_rows of every file.
+    keys. All files are published at once when they are complete, and then
+    replace earlier ones (see :func:`skuflow.sources.staging_csv.write_staging_files`).
+    Returns request_id, product_rows and variant_rows of every file.
     """
     staged = materialize(extract_staging(tickets, styles, sku_lookups, request_keys, store_id), "extract")
     requests = request_keys.where((F.col("kind") == STYLE_KIND) & F.col("request_id").isNotNull())
     requests = requests.select("request_id").distinct()
-    write_staging_files(staged, folder, requests=requests)
+    write_staging_files(staged, folder, requests)
     counts = staged.groupBy("request_id").agg(
         F.count_if(F.col("row_priority") == 1).alias("product_rows"),
         F.count_if(F.col("row_priority") == 0).alias("variant_rows"),
@@ -208,17 +209,25 @@ def extract_styles(
     codes: DataFrame,
     code_col: str = "style",
     store_id: int = DEFAULT_STORE,
+    folder: str | None = None,
 ) -> DataFrame:
     """The staging table of one key list given as a DataFrame of codes.
 
-    Columns: seq, then the 13 staging columns.
+    Columns: seq, then the 13 staging columns. With ``folder`` they are also
+    written there, as the staging file of the request ``code_col``, with the
+    header only if there are none.
     """
     keys = (
         codes.where(~is_blank(code_col))
         .select(F.lit(0).cast("long").alias("request_id"), key(code_col).alias("k"))
         .distinct()
     )
-    return extract_for_keys(tickets, styles, sku_lookups, keys, store_id).drop("request_id")
+    staged = extract_for_keys(tickets, styles, sku_lookups, keys, store_id).drop("request_id")
+    if folder:
+        staged = materialize(staged, "extract")
+        request = staged.sparkSession.createDataFrame([(code_col,)], "request_id string")
+        write_staging_files(staged.withColumn("request_id", F.lit(code_col)), folder, request)
+    return staged
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the extract.

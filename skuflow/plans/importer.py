@@ -186,20 +186,44 @@ def interleave_import_rows(staging: DataFrame) -> DataFrame:
     )
 
 
+def warning_code() -> Column:
+    """What the import warns of in a row of a valid file, or null."""
+    return F.when(~F.col("included"), F.lit(NO_BARCODE)).when(
+        F.col("is_header") & ~F.col("item_type").isin(*KNOWN_ITEM_TYPES), F.lit(UNKNOWN_ITEM_TYPE)
+    )
+
+
+def diagnostics(runs: DataFrame) -> DataFrame:
+    """Warnings of the valid files among rows with their run structure."""
+    found = valid_file_rows(runs).select("file_name", "rec_no", "product", warning_code().alias("code"))
+    return found.where(F.col("code").isNotNull())
+
+
 def import_diagnostics(staging: DataFrame) -> DataFrame:
     """Warnings for valid files: variants skipped for want of a barcode and
     headers whose item type is not exactly '1' to '5'.
 
     Columns: file_name, rec_no, product, code.
     """
-    runs = valid_file_rows(staging_runs(staging))
-    code = F.when(
-        ~F.col("is_header") & is_blank("primary_barcode"), F.lit(NO_BARCODE)
-    ).when(F.col("is_header") & ~F.col("item_type").isin(*KNOWN_ITEM_TYPES), F.lit(UNKNOWN_ITEM_TYPE))
-    return (
-        runs.select("file_name", "rec_no", "product", code.alias("code"))
-        .where(F.col("code").isNotNull())
+    return diagnostics(staging_runs(staging))
+
+
+def file_report(runs: DataFrame) -> DataFrame:
+    """What the import makes of each staging file, from rows with their run structure.
+
+    ``status`` is 'rejected' for a file with an orphan run (``first_bad_rec_no``
+    names it), 'written' for one that yields ``data_rows`` import rows, else
+    'empty'. ``skipped_variants`` and ``unknown_item_types`` count its warnings.
+    """
+    valid, code = F.col("first_bad_rec_no").isNull(), warning_code()
+    counted = runs.groupBy("file_name").agg(
+        F.count_if(valid & F.col("included")).alias("data_rows"),
+        F.count_if(valid & (code == NO_BARCODE)).alias("skipped_variants"),
+        F.count_if(valid & (code == UNKNOWN_ITEM_TYPE)).alias("unknown_item_types"),
+        F.min("first_bad_rec_no").alias("first_bad_rec_no"),
     )
+    status = F.when(F.col("first_bad_rec_no").isNotNull(), "rejected").when(F.col("data_rows") > 0, "written")
+    return counted.select("file_name", status.otherwise("empty").alias("status"), *counted.columns[1:])
 
 
 def validate_staging_files(staging: DataFrame) -> DataFrame:
@@ -327,3 +351,20 @@ WHERE file_name NOT IN (SELECT file_name FROM bad_files)
   AND ((NOT is_header AND {sql.blank('primary_barcode')})
        OR (is_header AND coalesce(item_type, '') NOT IN ('1', '2', '3', '4', '5')))
 """
+
+FILE_REPORT_SQL = f"""
+WITH {sql.STAGING_RUNS},
+  valid AS (SELECT * FROM runs WHERE file_name NOT IN (SELECT file_name FROM bad_files)),
+  counted AS (
+    SELECT file_name,
+           count(*) FILTER (is_header OR NOT {sql.blank('primary_barcode')}) AS data_rows,
+           count(*) FILTER (NOT is_header AND {sql.blank('primary_barcode')}) AS skipped_variants,
+           count(*) FILTER (is_header AND coalesce(item_type, '') NOT IN ('1', '2', '3', '4', '5')) AS unknown_item_types
+    FROM valid GROUP BY file_name)
+SELECT f.file_name,
+       CASE WHEN b.file_name IS NOT NULL THEN 'rejected' WHEN c.data_rows > 0 THEN 'written' ELSE 'empty' END AS status,
+       coalesce(c.data_rows, 0) AS data_rows, coalesce(c.skipped_variants, 0) AS skipped_variants,
+       coalesce(c.unknown_item_types, 0) AS unknown_item_types, b.first_bad_rec_no
+FROM (SELECT DISTINCT file_name FROM staging_rows) f
+LEFT JOIN counted c USING (file_name) LEFT JOIN bad_files b USING (file_name)
+"""

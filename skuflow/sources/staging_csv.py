@@ -1,11 +1,12 @@
 """Staging CSV files: read them by column name, write them one per request.
 
 Two layouts exist: 13 columns, and an older 10-column layout without Color,
-Brand and PrefVendor. Files are read without a schema bound by position:
-every record is parsed into generic fields, the first record of each file is
-its header, and each output column takes the field whose header names it. So
-files of both layouts, or with columns in any order, read correctly in one
-scan, and absent columns come out as ''.
+Brand and PrefVendor. Files are read without a schema bound by position: a
+record's fields are an array, the first record of each file is its header, and
+each output column takes the field whose header names it. So files of both
+layouts, of any width and with columns in any order read correctly in one scan,
+and absent columns come out as ''. Commas within values never matter to the
+number of columns.
 
 Record numbers follow file order (the header is record 1, the first data
 record 2) and do not depend on how Spark splits or packs files: each split
@@ -15,12 +16,15 @@ splits (a table with one row per split) are added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skuflow.functions.text import strip
-from skuflow.sources.csv_files import write_one_file_per_group
+from skuflow.sources.csv_files import write_file_per_group
 from skuflow.sources.files import FileSystem, require_paths
+from skuflow.sources.runs import RUN_COL, Runs, run_name
 
 # Staging columns in file order with their header labels (matched ignoring
 # letter case and surrounding white space).
@@ -41,53 +45,78 @@ STAGING_LABELS = {
 }
 
 
-def _field_count(spark: SparkSession, paths: str | list[str], glob: str) -> int:
-    """At least as many fields as the widest header has: commas in the lines of the files' first blocks, and one."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(paths)
-    top = lines.where(F.col("_metadata.file_block_start") == 0)
-    return top.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+# A field after its comma: quoted, with inner quotes doubled, or plain.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
-def _raw_records(spark: SparkSession, paths: str | list[str], glob: str, multi_line: bool) -> DataFrame:
-    names = [f"_c{i}" for i in range(_field_count(spark, paths, glob))]
-    schema = ", ".join(f"{name} string" for name in names)
-    return (
-        spark.read.schema(schema)
+def csv_fields(record: Column) -> Column:
+    """Fields of one CSV record, still quoted as they were."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
+
+
+def unquoted(field: Column) -> Column:
+    """Value of a field: outer quotes dropped, doubled ones undone."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).otherwise(field)
+
+
+def _files(spark: SparkSession, glob: str) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+
+
+def _place() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_idx"),
+    ]
+
+
+def _records(spark: SparkSession, paths: str | list[str], glob: str) -> DataFrame:
+    """One record per line that is not blank: its ``_fields`` and its place."""
+    line = F.regexp_replace("value", "^\ufeff", "")
+    lines = _files(spark, glob).text(paths).where(line.rlike(r"[^\x00-\x20]"))
+    return lines.select(csv_fields(line).alias("_fields"), *_place())
+
+
+def _records_of_lines(spark: SparkSession, paths: str | list[str], glob: str) -> DataFrame:
+    """As ``_records``, for files whose quoted values may span lines; each file is read by one task.
+
+    The widest header line tells how many fields the reader has to expect.
+    """
+    first = _records(spark, paths, glob).groupBy("_path").agg(F.min_by(F.size("_fields"), F.struct("_split", "_idx")).alias("n"))
+    names = [f"_c{i}" for i in range(first.agg(F.max("n")).first()[0] or 1)]
+    rows = (
+        _files(spark, glob)
+        .schema(", ".join(f"{name} string" for name in names))
         .option("header", "false")
         .option("escape", '"')
-        .option("multiLine", "true" if multi_line else "false")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .option("mode", "PERMISSIVE")
         .csv(paths)
-        .select(
-            *names,
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_idx"),
-        )
     )
+    quoted = [F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"')) for c in names]
+    return rows.select(F.array(*quoted).alias("_fields"), *_place())
 
 
-def number_file_records(raw: DataFrame) -> DataFrame:
-    """Add ``_rec`` (1 + the number of records before it in the same file)
-    and ``_head`` (the file's first record, its header line).
+def number_file_records(records: DataFrame) -> DataFrame:
+    """Add ``_rec`` (1 + the number of records before it in the same file) and
+    ``_header`` (the names in the file's first record, without case and outer space).
 
-    ``raw`` must carry ``_path``, ``_split`` (split start offset), ``_idx``
-    (a per-partition increasing id taken at the scan) and the fields
-    ``_c0`` .. ``_cN``. Both facts come from one summary row per split, so
-    the files are read twice: once for the summary, once for the records.
+    ``records`` must carry ``_path``, ``_split`` (split start offset), ``_idx``
+    (a per-partition increasing id taken at the scan) and ``_fields``. Both facts
+    come from one summary row per split, so the files are read twice: once for
+    the summary, once for the records.
     """
-    fields = F.struct(*[name for name in raw.columns if name.startswith("_c")])
     by_split = Window.partitionBy("_path").orderBy("_split")
+    header = F.transform("_top", lambda field: F.lower(strip(unquoted(field))))
     splits = (
-        raw.groupBy("_path", "_split")
+        records.groupBy("_path", "_split")
         .agg(
             F.min("_idx").alias("_first"),
             F.count(F.lit(1)).alias("_n"),
-            F.min_by(fields, "_idx").alias("_top"),
+            F.min_by("_fields", "_idx").alias("_top"),
         )
         .select(
             "_path",
@@ -96,11 +125,11 @@ def number_file_records(raw: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_n").over(by_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
                 "_before"
             ),
-            F.first("_top").over(by_split.rowsBetween(Window.unboundedPreceding, 0)).alias("_head"),
+            F.first(header).over(by_split.rowsBetween(Window.unboundedPreceding, 0)).alias("_header"),
         )
     )
     return (
-        raw.join(splits, ["_path", "_split"], "inner")
+        records.join(splits, ["_path", "_split"], "inner")
         .withColumn("_rec", F.col("_idx") - F.col("_first") + F.col("_before") + 1)
         .drop("_first", "_before")
     )
@@ -130,17 +159,13 @@ def read_staging_csv(
     files below ``root``.
     """
     paths = require_paths(spark, files) if files else require_paths(spark, root)[0]
-    numbered = number_file_records(_raw_records(spark, paths, glob, multi_line))
-    data = numbered.where(F.col("_rec") >= 2)
-    fields = [name for name in numbered.columns if name.startswith("_c")]
-    header_names = [F.lower(strip(F.regexp_replace(F.col(f"_head.{name}"), "^\ufeff", ""))) for name in fields]
-    cols = [
-        F.coalesce(
-            *[F.when(header == F.lit(label.lower()), F.col(name)) for header, name in zip(header_names, fields)],
-            F.lit(""),
-        ).alias(name)
-        for name, label in STAGING_LABELS.items()
-    ]
+    data = number_file_records((_records_of_lines if multi_line else _records)(spark, paths, glob)).where("_rec >= 2")
+
+    def value(label: str) -> Column:
+        place = F.array_position("_header", label.lower()).cast("int")
+        return F.coalesce(unquoted(F.get("_fields", place - 1)), F.lit(""))
+
+    cols = [value(label).alias(name) for name, label in STAGING_LABELS.items()]
     return data.select(
         relative_name("_path", root, spark).alias("file_name"),
         F.col("_rec").cast("long").alias("rec_no"),
@@ -153,35 +178,52 @@ def number_records(spark: SparkSession, root: str, glob: str = "*.csv") -> DataF
     return read_staging_csv(spark, root, glob).select("file_name", "rec_no", "product")
 
 
-def staging_file_target(folder: str, request_id: str) -> str:
-    return f"{folder.rstrip('/')}/staging-{request_id}.csv"
-
-
 def write_staging_files(
-    staged: DataFrame, folder: str, group_col: str = "request_id", requests: DataFrame | None = None
-) -> dict[str, str]:
-    """Write one staging CSV per request, header first, every field quoted,
-    rows in ``seq`` order. An existing file is replaced only after its
-    successor is completely written (the old one is kept aside).
-
-    ``requests`` names the requests in ``group_col``; one without rows gets a
-    file with the header only. If left out, requests with rows get files.
+    staged: DataFrame,
+    folder: str,
+    requests: DataFrame | None = None,
+    group_col: str = "request_id",
+    run_ts: datetime | None = None,
+) -> str:
+    """Write one staging CSV per request, header first, every field quoted, rows in ``seq`` order.
+
+    All files of a call are one run, published at once (see
+    :mod:`skuflow.sources.runs`) as ``run=<time>/content=files/<group_col>=<request>/staging-*.csv``.
+    They replace a request's earlier file for :func:`read_latest_staging`.
+    ``requests`` names the requests in ``group_col``; one without rows gets a file
+    with the header only. If left out, requests with rows get files. Returns the
+    path of the run.
     """
+    requests = (staged if requests is None else requests).select(F.col(group_col).cast("string").alias(group_col)).distinct()
     # The header is written as each file's first row, because a writer that is
     # given no row of a request makes no file for it.
-    headers = (staged if requests is None else requests).select(group_col).distinct()
-    headers = headers.select(
+    headers = requests.select(
         group_col, F.lit(0).alias("seq"), *[F.lit(label).alias(c) for c, label in STAGING_LABELS.items()]
     )
     rows = staged.select(group_col, "seq", *[F.col(c).cast("string") for c in STAGING_LABELS])
-    return write_one_file_per_group(
-        headers.unionByName(rows),
-        group_col,
-        ["seq"],
-        STAGING_LABELS,
-        folder,
-        staging_file_target,
-        quote_all=True,
-        on_existing="keep",
-        header=False,
+
+    def write(path: str) -> None:
+        write_file_per_group(
+            headers.unionByName(rows), group_col, ["seq"], STAGING_LABELS, f"{path}/content=files", "staging", True, False
+        )
+        requests.select(F.col(group_col).alias("request")).write.parquet(f"{path}/content=requests")
+
+    return Runs(staged.sparkSession, folder).publish(run_name(run_ts or datetime.now()), write)
+
+
+def read_latest_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each request's newest staging file, as :func:`read_staging_csv` reads them.
+
+    ``file_name`` is the request. A request whose newest file has no rows has none
+    here, whatever its earlier files held.
+    """
+    runs = spark.read.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{RUN_COL}=*/content=requests")
+    newest = runs.groupBy("request").agg(F.max(F.col(RUN_COL).cast("string")).alias(RUN_COL))
+    part = F.split("file_name", "/")
+    rows = read_staging_csv(spark, folder).withColumns(
+        {
+            RUN_COL: F.regexp_extract(F.get(part, F.lit(0)), "^[^=]*=(.*)$", 1),
+            "request": F.url_decode(F.regexp_extract(F.get(part, F.lit(2)), "^[^=]*=(.*)$", 1)),
+        }
     )
+    return rows.join(newest, ["request", RUN_COL], "left_semi").drop(RUN_COL, "file_name").withColumnRenamed("request", "file_name")

@@ -1,60 +1,30 @@
 """Import files built continuously as staging files land in a folder.
 
-The stream's source is the landing folder: each new staging CSV is one row
-(its path) of one micro-batch, so a file always arrives whole. Each batch
-reads its files with the batch staging reader, runs the batch import
-(validation included: a file with an orphan run yields nothing) and writes
-one import file per staging file. The file source's checkpoint records which
-files were processed, and the import writer skips staging files that already
-have a completed import file, so a restart after a stop (even in the middle
-of a batch) never writes a file twice. Rejected files are recorded per batch.
+Each new staging CSV is one row (its path) of one micro-batch, so a file always
+arrives whole; its content is only read by the import itself. A batch is one run
+of the batch import: validation, import files, warnings and report included. Its
+run is named by the stream and the batch, so a batch that is replayed after a
+stop finds its complete run and writes no file twice.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skuflow.operators.runs import orphan_runs
-from skuflow.plans.importer import build_import, fill_missing
-from skuflow.session import materialize
-from skuflow.sources.import_csv import write_import_files
+from skuflow.sources.import_csv import import_staging_files
 from skuflow.sources.staging_csv import read_staging_csv
 
-
-def import_landed_files(
-    spark: SparkSession,
-    landing: str,
-    paths: list[str],
-    profiles: DataFrame,
-    out_folder: str,
-    batch_id: int,
-) -> None:
-    """Validate and import one batch of landed staging files.
-
-    The batch's files are parsed once into a table in the shared folder;
-    validation, the import passes and the write all read that table.
-    """
-    staging = materialize(read_staging_csv(spark, landing, files=paths), "landed_staging")
-    rejected = orphan_runs(fill_missing(staging))
-    (
-        rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{out_folder.rstrip('/')}/_rejected")
-    )
-    write_import_files(build_import(staging, profiles), out_folder, _run_time(spark, out_folder, batch_id))
+# What Spark's binary file source returns; only the path is read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+MAX_FILES = 1000
 
 
-def _run_time(spark: SparkSession, out_folder: str, batch_id: int) -> datetime:
-    """Time of the batch's first attempt, so that a replay continues the same run."""
-    path = f"{out_folder.rstrip('/')}/_runs/batch_{batch_id}"
-    spark.createDataFrame([(datetime.now().isoformat(),)], "started string").coalesce(1).write.mode("ignore").parquet(path)
-    return datetime.fromisoformat(spark.read.schema("started string").parquet(path).first().started)
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """Id that Spark gave the stream of a checkpoint when it first started."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def start_import_stream(
@@ -64,25 +34,29 @@ def start_import_stream(
     out_folder: str,
     checkpoint: str,
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     glob: str = "*.csv",
 ) -> StreamingQuery:
-    """Start importing staging CSVs that land below ``landing``."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+    """Start importing staging CSVs that land below ``landing``, at most so many at once.
+
+    :func:`skuflow.sources.import_csv.read_import_report` tells what became of them.
+    """
+    landed = (
+        spark.readStream.schema(FILE_SCHEMA)
+        .format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing)
+        .select("path")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landed = reader.load(landing).select(F.col("_metadata.file_path").alias("path"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # One row per landed file: only file paths reach the driver.
-        paths = [r.path for r in batch.select("path").distinct().collect()]
+        paths = [r.path for r in batch.collect()]
         if paths:
-            import_landed_files(spark, landing, paths, profiles, out_folder, batch_id)
+            staging = read_staging_csv(spark, landing, files=paths)
+            run = f"{stream_id(spark, checkpoint)}-{batch_id:09d}"
+            import_staging_files(staging, profiles, out_folder, run=run)
 
     writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

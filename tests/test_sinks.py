@@ -39,7 +39,9 @@ def test_publish_and_write_matches_publish(spark, sf0001):
     t = tables(spark, sf0001)
     out = tempfile.mkdtemp(prefix="publish-")
     args = (t.pos_tickets, t.pos_styles, t.sku_lookups, t.request_keys, t.shipping_profiles)
-    report = {r.file_name: r.data_rows for r in publish_and_write(*args, out, dt.datetime(2024, 5, 1, 9, 30)).collect()}
+    found = publish_and_write(*args, out, dt.datetime(2024, 5, 1, 9, 30)).collect()
+    report = {r.file_name: r.data_rows for r in found if r.status == "written"}
+    assert {r.status for r in found} == {"written", "rejected"} or len(report) == len(found)
     rows = publish_catalog(*args)
     expected = {str(r.request_id): r["count"] for r in rows.groupBy("request_id").count().collect()}
     assert report == expected

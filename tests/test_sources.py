@@ -15,10 +15,12 @@ from skuflow.sources.import_csv import (
     OrphanRunError,
     import_staging_files,
     read_import_files,
+    read_import_report,
     write_import_files,
 )
 from skuflow.sources.keys import read_key_files
-from skuflow.sources.staging_csv import STAGING_LABELS, read_staging_csv, write_staging_files
+from skuflow.sources.runs import Runs
+from skuflow.sources.staging_csv import STAGING_LABELS, read_latest_staging, read_staging_csv, write_staging_files
 
 NEW_LAYOUT = list(STAGING_LABELS.values())
 OLD_LAYOUT = [label for c, label in STAGING_LABELS.items() if c not in ("color", "brand", "pref_vendor")]
@@ -91,7 +93,13 @@ def test_missing_path_is_an_error(spark):
         read_staging_csv(spark, "/nonexistent/staging/folder")
 
 
-def test_write_staging_files_replaces_only_after_success(spark):
+def only_file(folder):
+    """The one data file of a folder that Spark wrote."""
+    (name,) = [n for n in os.listdir(folder) if n.endswith(".csv")]
+    return name
+
+
+def test_staging_files_replace_earlier_ones(spark):
     out = tempfile.mkdtemp(prefix="staged-")
     staged = spark.createDataFrame(
         [(7, 2, "A", "x"), (7, 1, "A", 'say "hi"'), (8, 1, "B", "")],
@@ -100,17 +108,19 @@ def test_write_staging_files_replaces_only_after_success(spark):
     for c in STAGING_LABELS:
         if c not in staged.columns:
             staged = staged.withColumn(c, F.lit(""))
-    first = write_staging_files(staged, out)
-    assert sorted(os.path.basename(p) for p in first.values()) == ["staging-7.csv", "staging-8.csv"]
-    with open(f"{out}/staging-7.csv", encoding="utf-8") as fh:
+    first = f"{write_staging_files(staged, out)}/content=files"
+    assert sorted(n for n in os.listdir(first) if "=" in n) == ["request_id=7", "request_id=8"]
+    with open(f"{first}/request_id=7/{only_file(f'{first}/request_id=7')}", encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines[0].startswith('"Product","Search Keywords","Name"')
     assert lines[1].startswith('"A","","say ""hi"""')
-    write_staging_files(staged.where("request_id = 8"), out, requests=staged.select("request_id"))
-    with open(f"{out}/staging-7.csv", encoding="utf-8") as fh:
+    latest = {(r.file_name, r.rec_no, r["product"], r.name) for r in read_latest_staging(spark, out).collect()}
+    assert latest == {("7", 2, "A", 'say "hi"'), ("7", 3, "A", "x"), ("8", 2, "B", "")}
+    # Request 7 has no rows any more: its file holds the header only.
+    second = f"{write_staging_files(staged.where('request_id = 8'), out, staged.select('request_id'))}/content=files"
+    with open(f"{second}/request_id=7/{only_file(f'{second}/request_id=7')}", encoding="utf-8") as fh:
         assert fh.read().splitlines() == lines[:1]
-    kept = sorted(n for n in os.listdir(out) if n.startswith("staging-7.csv"))
-    assert kept[0] == "staging-7.csv" and kept[1].startswith("staging-7.csv.replaced-")
+    assert [(r.file_name, r["product"]) for r in read_latest_staging(spark, out).collect()] == [("8", "B")]
 
 
 def _staging(spark):
@@ -140,41 +150,61 @@ def test_write_import_files_rules(spark):
     stamp = dt.datetime(2024, 3, 7, 10, 5)
     report = {r.file_name: r.data_rows for r in write_import_files(rows, out, stamp).collect()}
     assert report == {"a.csv": 2}
-    written = [n for n in os.listdir(f"{out}/file_name=a.csv") if not n.startswith(".")]
-    assert written == ["NewProducts2024-03-07_1005.csv"]
-    with open(f"{out}/file_name=a.csv/{written[0]}", encoding="utf-8") as fh:
+    (run,) = Runs(spark, out).names()
+    folder = f"{out}/run={run}/content=files/file_name=a.csv"
+    assert only_file(folder).startswith("NewProducts2024-03-07_1005-")
+    with open(f"{folder}/{only_file(folder)}", encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines[0].split(",")[:3] == ["Item", "ID", "Name"]
     assert lines[1].startswith('Product,,"Alpha, the one",physical,A,')
     assert lines[2].startswith("Variant,,,,b1,")
     back = read_import_files(spark, out).collect()
     assert [(r.file_name, r.Item, r.SKU) for r in back] == [("a.csv", "Product", "A"), ("a.csv", "Variant", "b1")]
-    # A restart skips files already written completely.
+    # A run that is started again after it was complete writes nothing.
     again = {r.file_name: r.data_rows for r in write_import_files(rows, out, stamp).collect()}
-    assert again == {"a.csv": 2}
-    assert [n for n in os.listdir(f"{out}/file_name=a.csv") if not n.startswith(".")] == written
+    assert again == {"a.csv": 2} and Runs(spark, out).names() == [run]
 
 
-def test_later_run_writes_corrected_prices(spark):
+def test_later_runs_write_corrected_prices(spark):
+    """Two runs follow each other within a minute, the third comes a month later."""
     out = tempfile.mkdtemp(prefix="imports-")
-    january, february = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    write_import_files(build_import(_staging(spark), _profiles(spark)), out, january)
+    write_import_files(build_import(_staging(spark), _profiles(spark)), out)
     corrected = _staging(spark).replace({"1.00": "9.00"}, subset=["price"])
+    write_import_files(build_import(corrected, _profiles(spark)), out)
+    february = dt.datetime(2050, 2, 1)
     report = write_import_files(build_import(corrected, _profiles(spark)), out, february).collect()
     assert [(r.file_name, r.data_rows) for r in report] == [("a.csv", 2)]
-    with open(f"{out}/file_name=a.csv/NewProducts2024-02-01_0000.csv", encoding="utf-8") as fh:
-        assert "9.00" in fh.read()
+    prices = read_import_files(spark, out).where("Item = 'Product'").orderBy("run").collect()
+    assert [r.Price for r in prices] == ["1.00", "9.00", "9.00"]
 
 
-def test_wide_staging_file(spark):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_wide_files_and_values_with_many_commas(spark, multi_line):
+    """Only the header tells the columns, whatever the values hold."""
     root = tempfile.mkdtemp(prefix="staging-")
-    with open(f"{root}/wide.csv", "w", encoding="utf-8") as fh:
-        fh.write(",".join([f"Extra {i}" for i in range(30)] + ["Product", "Primary Barcode"]) + "\n")
-        fh.write(",".join(["x"] * 30 + ["A1", "b1"]) + "\n")
-    assert [(r.rec_no, r["product"], r.primary_barcode) for r in read_staging_csv(spark, root).collect()] == [(2, "A1", "b1")]
+    keywords = ", ".join(f"word {i}" for i in range(3000))
+    write_csv(
+        f"{root}/wide.csv",
+        [f"Extra {i}" for i in range(40)] + ["Product", " search keywords ", "Name"],
+        [["x,"] * 40 + ["A1", keywords, 'say "a,b"'], ["x"] * 40 + ["A1"]],
+        bom=True,
+        quote_all=False,
+    )
+    found = sorted(read_staging_csv(spark, root, multi_line=multi_line).collect(), key=lambda r: r.rec_no)
+    assert [(r.rec_no, r["product"], r.search_keywords, r.name) for r in found] == [
+        (2, "A1", keywords, 'say "a,b"'),
+        (3, "A1", "", ""),
+    ]
 
 
-def test_existing_import_target_fails_without_resume(spark):
+def test_values_that_span_lines(spark):
+    root = tempfile.mkdtemp(prefix="staging-")
+    write_csv(f"{root}/a.csv", ["Product", "Name"], [["A", 'two\nlines, "quoted"'], ["B", ""]])
+    found = {(r.rec_no, r["product"], r.name) for r in read_staging_csv(spark, root, multi_line=True).collect()}
+    assert found == {(2, "A", 'two\nlines, "quoted"'), (3, "B", "")}
+
+
+def test_existing_run_fails_without_resume(spark):
     out = tempfile.mkdtemp(prefix="imports-")
     rows = build_import(_staging(spark), _profiles(spark))
     stamp = dt.datetime(2024, 1, 1, 0, 0)
@@ -183,11 +213,21 @@ def test_existing_import_target_fails_without_resume(spark):
         write_import_files(rows, out, stamp, resume=False)
 
 
+def test_failed_run_leaves_nothing_to_read(spark):
+    out = tempfile.mkdtemp(prefix="imports-")
+    rows = build_import(_staging(spark), _profiles(spark))
+    broken = rows.withColumn("price", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_import_files(broken, out)
+    assert Runs(spark, out).names() == [] and read_import_files(spark, out).count() == 0
+
+
 def test_empty_input_writes_no_file(spark):
     out = tempfile.mkdtemp(prefix="imports-")
     rows = build_import(_staging(spark).where("file_name = 'empty.csv' or file_name = 'bad.csv'"), _profiles(spark))
     assert write_import_files(rows, out).count() == 0
-    assert not any(n.startswith("file_name=") for n in os.listdir(out))
+    (run,) = Runs(spark, out).names()
+    assert not any(n.startswith("file_name=") for n in os.listdir(f"{out}/run={run}/content=files"))
 
 
 def test_read_key_files_drops_blank_lines(spark):
@@ -203,5 +243,24 @@ def test_strict_import_aborts_before_writing(spark):
     with pytest.raises(OrphanRunError, match="bad.csv: record 2"):
         import_staging_files(_staging(spark), _profiles(spark), out, strict=True)
     assert os.listdir(out) == []
-    report = {r.file_name: r.data_rows for r in import_staging_files(_staging(spark), _profiles(spark), out).collect()}
-    assert report == {"a.csv": 2}
+
+
+def test_import_reports_files_and_warnings(spark):
+    out = tempfile.mkdtemp(prefix="imports-")
+    unnamed = spark.createDataFrame([("a.csv", 4, "A", "2.00", "0"), ("a.csv", 5, "Z, z", "1", "9")], "file_name string, rec_no long, product string, price string, item_type string")
+    staging = _staging(spark).unionByName(unnamed, allowMissingColumns=True)
+    report = import_staging_files(staging, _profiles(spark), out, dt.datetime(2024, 3, 7)).collect()
+    assert {tuple(r) for r in report} == {
+        ("a.csv", "written", 3, 1, 1, None),
+        ("bad.csv", "rejected", 0, 0, 0, 2),
+        ("empty.csv", "empty", 0, 1, 0, None),
+    }
+    (run,) = Runs(spark, out).names()
+    warnings = spark.read.option("header", "true").option("escape", '"').csv(f"{out}/run={run}/content=warnings").collect()
+    assert {tuple(r) for r in warnings} == {
+        ("a.csv", "4", "A", "no_barcode"),
+        ("a.csv", "5", "Z, z", "unknown_item_type"),
+        ("empty.csv", "2", None, "no_barcode"),
+    }
+    assert {r.file_name: r["count"] for r in read_import_files(spark, out).groupBy("file_name").count().collect()} == {"a.csv": 3}
+    assert {r.run for r in read_import_report(spark, out).collect()} == {run}

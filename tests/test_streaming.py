@@ -7,8 +7,13 @@ import os
 import tempfile
 
 from skuflow.plans.audit import find_unlisted_stock
-from skuflow.sources.import_csv import written_file_report
-from skuflow.sources.staging_csv import STAGING_LABELS
+from skuflow.sources.import_csv import (
+    import_staging_files,
+    read_import_files,
+    read_import_report,
+    written_file_report,
+)
+from skuflow.sources.staging_csv import STAGING_LABELS, read_staging_csv
 from skuflow.sources.tables import read_table
 from skuflow.streaming.import_stream import start_import_stream
 from skuflow.streaming.stock_stream import current_unlisted_stock, start_unlisted_stock_stream
@@ -94,7 +99,9 @@ def test_import_stream_matches_batch_import_and_restarts(spark):
     query.awaitTermination()
     report = {r.file_name: r.data_rows for r in written_file_report(spark, out).collect()}
     assert report == {"a.csv": 2, "b.csv": 1, "c.csv": 1}
-    files = [n for n in os.listdir(f"{out}/file_name=a.csv") if not n.startswith(".")]
-    assert len(files) == 1
-    rejected = spark.read.parquet(f"{out}/_rejected").collect()
-    assert [(r.file_name, r.first_bad_rec_no) for r in rejected] == [("bad.csv", 2)]
+    assert read_import_files(spark, out).select("file_name", "run").distinct().count() == 3
+    # The stream reports what one batch import of the same files reports.
+    streamed = read_import_report(spark, out).drop("run")
+    batch = import_staging_files(read_staging_csv(spark, landing), profiles, f"{root}/batch")
+    assert rows_of(streamed.collect()) == rows_of(batch.collect())
+    assert {(r.file_name, r.first_bad_rec_no) for r in streamed.collect() if r.status == "rejected"} == {("bad.csv", 2)}
