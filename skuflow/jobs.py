@@ -35,10 +35,11 @@ from skuflow.functions.text import (
 )
 from skuflow.operators import aggregates, filters, joins, ordering, quality, runs, sketches
 from skuflow.operators.linkage import barcode_linked_styles as linked_styles
-from skuflow.plans import audit, extract, importer, listing, publish
-from skuflow.session import fresh_dir
+from skuflow.plans import audit, extract, importer, listing, publish, siblings, staging_review, storefront
+from skuflow.session import fresh_dir, materialize
 from skuflow.sources import import_csv
 from skuflow.sources.keys import STYLE_KIND, read_key_list as key_lines, request_key_set
+from skuflow.sources.staging_csv import write_staging_files
 from skuflow.sources.tables import POS_RELATIONS, load_pos_snapshot as snapshot_relations, table_path, tables
 from skuflow.streaming import stock_stream
 
@@ -430,6 +431,51 @@ def audit_worksheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_worksheet_rows(_t(spark, data_dir).stock_report)
 
 
+def audit_worksheet_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the unlisted-stock worksheet as one CSV file of a fresh folder and
+    return what the file holds."""
+    path = f"{fresh_dir(spark, 'audit_worksheet')}/unlisted_stock.csv"
+    audit.write_audit_worksheet(find_unlisted_stock(spark, data_dir), path)
+    return audit.read_audit_worksheet(spark, path)
+
+
+# ---------------------------------------------------------------- staging files and the storefront
+
+
+def compare_staging_to_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_review.compare_staging_to_extract(_staging(spark, data_dir), staging_variant_rows(spark, data_dir))
+
+
+def complete_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete every staging file, write the completed files to a fresh folder
+    and return their rows."""
+    completed = staging_review.complete_staging(
+        _staging(spark, data_dir), staging_header_rows(spark, data_dir), staging_variant_rows(spark, data_dir)
+    )
+    completed = materialize(completed, "completed_staging")
+    files = completed.withColumnRenamed("rec_no", "seq")
+    write_staging_files(files, fresh_dir(spark, "completed_files"), group_col="file_name")
+    return completed
+
+
+def import_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_review.import_conflicts(_staging(spark, data_dir))
+
+
+def merge_sibling_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return siblings.merge_sibling_styles(staging_header_rows(spark, data_dir), staging_variant_rows(spark, data_dir))
+
+
+def storefront_stock_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return storefront.storefront_stock_update(import_variant_rows(spark, data_dir), t.pos_tickets, t.stock_report)
+
+
+def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return storefront.listing_coverage(t.stock_report, t.pos_styles, t.listed_styles)
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -484,18 +530,15 @@ def stream_unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived, then return the current worksheet."""
     t = _t(spark, data_dir)
     folder = fresh_dir(spark, "unlisted_stock_stream")
-    changelog = f"{folder}/changelog"
     query = stock_stream.start_unlisted_stock_stream(
         spark,
         f"{table_path(data_dir, 'stock_report')}*",
-        t.pos_styles,
-        t.listed_styles,
-        changelog,
+        f"{folder}/totals",
         f"{folder}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
-    return stock_stream.current_unlisted_stock(spark, changelog)
+    return stock_stream.current_unlisted_stock(spark, f"{folder}/totals", t.pos_styles, t.listed_styles)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -28,17 +28,19 @@ def raw_stock_totals(report: DataFrame) -> DataFrame:
     return report.groupBy(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT).agg(F.sum("qoh").alias("_q"))
 
 
-def in_stock_groups_from_totals(totals: DataFrame) -> DataFrame:
+def in_stock_groups_from_totals(totals: DataFrame, quantity: str | None = None) -> DataFrame:
     """Stock groups with positive total, from :func:`raw_stock_totals` rows:
     grouped by key() of the strings plus price and first receipt, strings
-    reported as the least raw value of the group."""
+    reported as the least raw value of the group. ``quantity`` names a column
+    for the total, which is left out otherwise."""
     keys = [key(c).alias(f"_k_{c}") for c in STOCK_GROUP_TEXT] + list(STOCK_GROUP_EXACT)
     agg = totals.groupBy(*keys).agg(
         *[F.min(c).alias(c) for c in STOCK_GROUP_TEXT],
         F.sum("_q").alias("_qoh"),
     )
     return agg.where(F.col("_qoh") > 0).select(
-        "of2", "dept", "typ", "subtyp_1", "brand", "style", "description", "price", "of1", "first_rcvd"
+        "of2", "dept", "typ", "subtyp_1", "brand", "style", "description", "price", "of1", "first_rcvd",
+        *([F.col("_qoh").alias(quantity)] if quantity else []),
     )
 
 

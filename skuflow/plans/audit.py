@@ -9,11 +9,11 @@ people to fill in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skuflow.functions.formats import escape_description, format_price, format_received_date
-from skuflow.functions.text import key
+from skuflow.functions.text import is_blank, key, text_or_empty
 from skuflow.operators.aggregates import (
     STOCK_GROUP_EXACT,
     STOCK_GROUP_TEXT,
@@ -22,6 +22,9 @@ from skuflow.operators.aggregates import (
 )
 from skuflow.operators.filters import department_condition, season_condition
 from skuflow.operators.joins import exclude_listed, require_active_style
+from skuflow.session import fresh_dir
+from skuflow.sources.csv_files import EXACT_CSV_OPTIONS
+from skuflow.sources.files import FileSystem, join_files
 
 # Worksheet columns in order, with their labels.
 WORKSHEET_LABELS = {
@@ -92,35 +95,74 @@ def find_unlisted_stock(
     global sort); :func:`write_audit_worksheet` sorts when it writes, so
     callers that only aggregate or join further skip that shuffle.
     """
-    totals = unlisted_stock_rows(raw_stock_totals(report), styles, listed)
-    sheet = audit_worksheet_rows(in_stock_groups_from_totals(totals))
+    sheet = worksheet_from_totals(raw_stock_totals(report), styles, listed)
     return order_worksheet(sheet) if ordered else sheet
 
 
+def worksheet_from_totals(totals: DataFrame, styles: DataFrame, listed: DataFrame) -> DataFrame:
+    """The worksheet of stock that is summed per raw attribute combination already."""
+    return audit_worksheet_rows(in_stock_groups_from_totals(unlisted_stock_rows(totals, styles, listed)))
+
+
+def worksheet_order() -> list[Column]:
+    """Brand, season and product, by key and nulls first."""
+    return [key(c).asc_nulls_first() for c in ("brand", "season", "product")]
+
+
 def order_worksheet(sheet: DataFrame) -> DataFrame:
     """Worksheet rows sorted by brand, season and product (by key, nulls first)."""
-    return sheet.orderBy(*[key(c).asc_nulls_first() for c in ("brand", "season", "product")])
+    return sheet.orderBy(*worksheet_order())
+
+
+# Reading and writing keep every value as it is, line breaks and outer spaces included.
+_SHEET_OPTIONS = EXACT_CSV_OPTIONS | {"header": "false", "lineSep": "\n"}
 
 
 def write_audit_worksheet(sheet: DataFrame, path: str) -> None:
-    """Write the worksheet as one CSV file with its labels, rows in audit order.
+    """Write the worksheet to the CSV file ``path``, its labels first, rows in audit order.
 
-    The worksheet is small next to the stock it summarizes (one row per
-    group with stock), so one ordered file is what people open.
+    Rows are sorted and written as parts by all tasks; the finished parts are then
+    joined byte by byte into the one file that people open. An existing file is
+    an error.
     """
-    labelled = order_worksheet(sheet).select(
-        *[F.col(c).alias(label) for c, label in WORKSHEET_LABELS.items()]
-    )
-    (
-        labelled.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    spark = sheet.sparkSession
+    labels = spark.createDataFrame([tuple(WORKSHEET_LABELS.values())], ", ".join(f"{c} string" for c in WORKSHEET_COLUMNS))
+    rows = labels.withColumn("_row", F.lit(0)).unionByName(sheet.select(*WORKSHEET_COLUMNS, F.lit(1).alias("_row")))
+    parts = fresh_dir(spark, "worksheet_parts")
+    ordered = rows.orderBy("_row", *worksheet_order()).select(*WORKSHEET_COLUMNS)
+    ordered.write.options(**_SHEET_OPTIONS).option("quoteAll", "true").option("compression", "none").csv(parts)
+    join_files(spark, FileSystem(spark, parts).list_files(parts, ".csv"), path)
+    FileSystem(spark, parts).delete(parts, recursive=True)
+
+
+def read_audit_worksheet(spark: SparkSession, path: str) -> DataFrame:
+    """Records of a worksheet file: ``line_no`` (1 for the labels) and the 14 columns as text."""
+    schema = ", ".join(f"{c} string" for c in WORKSHEET_COLUMNS)
+    lines = spark.read.schema(schema).options(**_SHEET_OPTIONS).option("multiLine", "true").csv(path)
+    # A file with values that span lines is read by one task, in order.
+    number = (F.monotonically_increasing_id() + 1).alias("line_no")
+    return lines.select(number, *[text_or_empty(c).alias(c) for c in WORKSHEET_COLUMNS])
+
+
+# Columns that people fill in.
+TRACKING_COLUMNS = ("added", "needs_description", "needs_photo", "notes")
+
+
+def carry_over_entries(sheet: DataFrame, last: DataFrame) -> DataFrame:
+    """The worksheet ``sheet`` with what people entered for its products on the ``last`` one.
+
+    Products match by key(), so a changed price, season or date loses no entry.
+    Where the last worksheet has several rows of a product, the one with the most
+    entries counts. Products that it lacks have empty entries; those that only it
+    has give no row.
+    """
+    entries = [text_or_empty(c).alias(c) for c in TRACKING_COLUMNS]
+    filled = sum((F.when(is_blank(c), 0).otherwise(1) for c in TRACKING_COLUMNS), F.lit(0))
+    best = F.max(F.struct(filled.alias("filled"), *entries)).alias("_entered")
+    known = last.where(F.col("product").isNotNull()).groupBy(key("product").alias("_k")).agg(best)
+    joined = sheet.drop(*TRACKING_COLUMNS).withColumn("_k", key("product")).join(known, "_k", "left")
+    kept = [c for c in WORKSHEET_COLUMNS if c not in TRACKING_COLUMNS]
+    return joined.select(*kept, *[text_or_empty(f"_entered.{c}").alias(c) for c in TRACKING_COLUMNS])
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the audit.

@@ -1,18 +1,16 @@
 """The unlisted-stock audit, maintained as stock rows stream in.
 
-Stock rows arrive as files (any order, any batch size). Each row passes the
-same filters as the batch audit (not listed with not-in semantics, season,
-department, an active style with equal code and description): stateless
-filters and stream-static joins against the fixed style master and listed
-set. The grouped sum is Spark's streaming aggregation; its state holds one
-row per group, not per stock row.
-
-Each micro-batch's changed groups (update mode) are appended to a changelog
-folder partitioned by batch id, overwriting that batch's partition, so a
-batch replayed after a failure writes the same files again instead of adding
-rows. The current worksheet is the latest changelog row of every group with
-a positive sum; a group whose later rows bring its sum to zero or below
-leaves the worksheet.
+Stock rows arrive as files (any order, any batch size). Every batch is summed by
+the attributes that the audit groups by, and only these sums are kept: one small
+table of changes per batch. Now and then all changes so far are added up to one
+table of running totals, so that the worksheet reads one such table and the few
+changes after it. Joins with the style master and the listed set run on the
+totals when the worksheet is asked for, and so follow both as they are then.
+
+Changes and totals are runs (see :mod:`skuflow.sources.runs`) named by stream and
+batch. A batch that is replayed after a stop finds its own run and counts no row
+twice. Tables that newer totals cover are no longer read; whoever owns the folder
+may remove them.
 """
 
 from __future__ import annotations
@@ -21,113 +19,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skuflow.functions.text import key
-from skuflow.operators.aggregates import STOCK_GROUP_EXACT, STOCK_GROUP_TEXT
+from skuflow.operators.aggregates import STOCK_GROUP_EXACT, STOCK_GROUP_TEXT, raw_stock_totals
 from skuflow.operators.filters import department_condition, season_condition
-from skuflow.operators.joins import require_active_style
-from skuflow.plans.audit import audit_worksheet_rows
-from skuflow.sources.files import FileSystem
+from skuflow.plans.audit import worksheet_from_totals
+from skuflow.sources.runs import Runs
 from skuflow.sources.tables import SCHEMAS
+from skuflow.streaming.import_stream import stream_id
 
-_KEYS = [f"_k_{c}" for c in STOCK_GROUP_TEXT] + list(STOCK_GROUP_EXACT)
-
-# Changelog rows: group keys, the group's least raw strings, its running sum
-# and the batch that wrote them.
-CHANGELOG_SCHEMA = ", ".join(
-    [f"_k_{c} string" for c in STOCK_GROUP_TEXT]
-    + ["price decimal(18,2)", "first_rcvd timestamp_ntz"]
-    + [f"{c} string" for c in STOCK_GROUP_TEXT]
-    + ["qoh_sum bigint", "batch_id bigint"]
+TOTALS_SCHEMA = ", ".join(
+    [f"{c} string" for c in STOCK_GROUP_TEXT] + ["price decimal(18,2)", "first_rcvd timestamp_ntz", "_q bigint"]
 )
-
-
-def _exclude_listed_static(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Not-in exclusion against a fixed listed set, usable on a stream.
-
-    The two facts about the set (size, whether it holds a null) are read
-    once when the stream starts; the match is a stream-static anti-join.
-    """
-    facts = listed.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("listed_style").isNull()).alias("nulls")
-    ).first()
-    if facts["n"] == 0:
-        return rows
-    if facts["nulls"] > 0:
-        return rows.where(F.lit(False))
-    keys = listed.select(key("listed_style").alias("_lk")).distinct()
-    return (
-        rows.where(F.col("style").isNotNull())
-        .withColumn("_lk", key("style"))
-        .join(keys, "_lk", "left_anti")
-        .drop("_lk")
-    )
-
-
-def unlisted_stock_updates(stock: DataFrame, styles: DataFrame, listed: DataFrame) -> DataFrame:
-    """Streaming per-group totals of the rows the audit keeps."""
-    rows = _exclude_listed_static(stock, listed)
-    rows = rows.where(season_condition() & department_condition())
-    rows = require_active_style(rows, styles)
-    keyed = rows.select(
-        *[key(c).alias(f"_k_{c}") for c in STOCK_GROUP_TEXT],
-        *STOCK_GROUP_EXACT,
-        *STOCK_GROUP_TEXT,
-        "qoh",
-    )
-    return keyed.groupBy(*_KEYS).agg(
-        *[F.min(c).alias(c) for c in STOCK_GROUP_TEXT],
-        F.sum("qoh").alias("qoh_sum"),
-    )
+#: Running totals are written after every so many batches.
+COMPACT_EVERY = 50
+CHANGES, TOTALS = "changes", "totals"
+
+
+class StockTotals:
+    """Sums of the stock rows of one stream, in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.runs = spark, Runs(spark, folder)
+
+    def _tables(self, upto: int | None = None) -> list[str]:
+        """The newest running totals, and the changes after them, of batches up to ``upto``."""
+        parts = [(name, *name.rsplit("-", 2)) for name in self.runs.names()]
+        if len({stream for _, stream, _, _ in parts}) > 1:
+            raise ValueError(f"{self.runs.folder} holds sums of several streams, which would count rows twice")
+        known = [(int(batch), kind, name) for name, _, batch, kind in parts if upto is None or int(batch) <= upto]
+        newest = max((batch for batch, kind, _ in known if kind == TOTALS), default=-1)
+        chosen = [n for batch, kind, n in known if batch > newest or (batch, kind) == (newest, TOTALS)]
+        return [f"{self.runs.path(name)}/content=sums" for name in chosen]
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Summed quantity ``_q`` per distinct combination of the grouped attributes."""
+        paths = self._tables(upto)
+        if not paths:
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+        sums = self.spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
+        return sums.groupBy(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT).agg(F.sum("_q").alias("_q"))
+
+    def _publish(self, stream: str, batch_id: int, kind: str, sums: DataFrame) -> None:
+        name = f"{stream}-{batch_id:09d}-{kind}"
+        if not self.runs.is_complete(name):
+            self.runs.publish(name, lambda path: sums.write.parquet(f"{path}/content=sums"))
+
+    def add(self, stream: str, batch_id: int, stock: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
+        """Count the stock rows of a batch, once."""
+        self._publish(stream, batch_id, CHANGES, raw_stock_totals(stock))
+        if (batch_id + 1) % compact_every == 0:
+            self._publish(stream, batch_id, TOTALS, self.read(upto=batch_id))
 
 
 def start_unlisted_stock_stream(
     spark: SparkSession,
     stock_source: str,
-    styles: DataFrame,
-    listed: DataFrame,
-    changelog: str,
+    totals: str,
     checkpoint: str,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the audit stream over Parquet stock files at ``stock_source``
-    (a folder or glob). With ``available_now`` it processes what is there
+    """Start counting the Parquet stock files at ``stock_source`` (a folder or glob)
+    into the folder ``totals``. With ``available_now`` it processes what is there
     and stops."""
     reader = spark.readStream.schema(SCHEMAS["stock_report"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = unlisted_stock_updates(reader.parquet(stock_source), styles, listed)
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(changelog)
-        )
-
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(append_changes)
-        .option("checkpointLocation", checkpoint)
-    )
+    kept = reader.parquet(stock_source).where(season_condition() & department_condition())
+    kept = kept.select(*STOCK_GROUP_TEXT, *STOCK_GROUP_EXACT, "qoh")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        StockTotals(spark, totals).add(stream_id(spark, checkpoint), batch_id, batch, compact_every)
+
+    writer = kept.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_unlisted_stock(spark: SparkSession, changelog: str) -> DataFrame:
+def current_unlisted_stock(spark: SparkSession, totals: str, styles: DataFrame, listed: DataFrame) -> DataFrame:
     """The worksheet as of the latest completed batch."""
-    if not FileSystem(spark, changelog).exists(changelog):
-        log = spark.createDataFrame([], CHANGELOG_SCHEMA)
-    else:
-        log = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog)
-    latest = log.groupBy(*_KEYS).agg(
-        F.max_by(F.struct(*STOCK_GROUP_TEXT, "qoh_sum"), "batch_id").alias("_v")
-    )
-    groups = latest.select(
-        *[F.col(f"_v.{c}").alias(c) for c in STOCK_GROUP_TEXT],
-        *STOCK_GROUP_EXACT,
-        F.col("_v.qoh_sum").alias("qoh_sum"),
-    ).where(F.col("qoh_sum") > 0)
-    return audit_worksheet_rows(groups)
+    return worksheet_from_totals(StockTotals(spark, totals).read(), styles, listed)

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import glob
 import os
 import tempfile
 
-from skuflow.plans.audit import WORKSHEET_LABELS, find_unlisted_stock, write_audit_worksheet
+import pytest
+from pyspark.sql import functions as F
+
+from skuflow.plans.audit import (
+    WORKSHEET_LABELS,
+    carry_over_entries,
+    find_unlisted_stock,
+    read_audit_worksheet,
+    write_audit_worksheet,
+)
 from skuflow.plans.publish import publish_and_write, publish_catalog
 from skuflow.sources.import_csv import read_import_files
 from skuflow.sources.tables import POS_RELATIONS, load_pos_snapshot, read_table, tables
@@ -18,11 +26,9 @@ from tests.compare import rows_of
 def test_audit_worksheet_file_is_one_ordered_csv(spark, sf0001):
     t = tables(spark, sf0001)
     sheet = find_unlisted_stock(t.stock_report, t.pos_styles, t.listed_styles)
-    out = f"{tempfile.mkdtemp(prefix='sheet-')}/worksheet"
+    out = f"{tempfile.mkdtemp(prefix='sheet-')}/worksheet.csv"
     write_audit_worksheet(sheet, out)
-    parts = glob.glob(f"{out}/part-*.csv")
-    assert len(parts) == 1
-    with open(parts[0], encoding="utf-8", newline="") as fh:
+    with open(out, encoding="utf-8", newline="") as fh:
         rows = list(csv.reader(fh))
     assert rows[0] == list(WORKSHEET_LABELS.values())
     body = rows[1:]
@@ -33,6 +39,37 @@ def test_audit_worksheet_file_is_one_ordered_csv(spark, sf0001):
         return tuple(v.rstrip(" ").lower() for v in (brand, season, product))
 
     assert [order_key(r) for r in body] == sorted(order_key(r) for r in body)
+    assert [tuple(r)[1:] for r in read_audit_worksheet(spark, out).orderBy("line_no").collect()] == [tuple(r) for r in rows]
+    with pytest.raises(FileExistsError):
+        write_audit_worksheet(sheet, out)
+
+
+def _sheet(spark, rows):
+    """Made-up worksheet rows: brand, product, description, price, notes."""
+    named = spark.createDataFrame(rows, "brand string, product string, description string, retail_price string, notes string")
+    return named.select(*[c if c in named.columns else F.lit("").alias(c) for c in WORKSHEET_LABELS])
+
+
+def test_audit_worksheet_keeps_every_value(spark):
+    values = [' outer ', 'say ""hi"", all', "two\nlines", "a\r\nb\rc", "日本, ünï", "#1", "\\", None, '"', ""]
+    sheet = _sheet(spark, [(f"b{i}", "p", v, "1.00", None) for i, v in enumerate(values)])
+    out = f"{tempfile.mkdtemp(prefix='sheet-')}/worksheet.csv"
+    write_audit_worksheet(sheet.repartition(4), out)
+    found = read_audit_worksheet(spark, out).orderBy("line_no").collect()
+    assert [(r.line_no, r.description) for r in found[1:]] == [(i + 2, v or "") for i, v in enumerate(values)]
+
+
+def test_empty_worksheet_has_its_labels(spark):
+    out = f"{tempfile.mkdtemp(prefix='sheet-')}/worksheet.csv"
+    write_audit_worksheet(_sheet(spark, []), out)
+    assert [tuple(r) for r in read_audit_worksheet(spark, out).collect()] == [(1, *WORKSHEET_LABELS.values())]
+
+
+def test_entries_are_carried_over_by_product(spark):
+    last = _sheet(spark, [("b", "A1 ", "d", "1.00", "seen"), ("b", "a1", "d", "2.00", ""), ("b", "gone", "d", "1", "x")])
+    sheet = _sheet(spark, [("b", "a1", "d", "9.00", ""), ("c", "A1", "d", "9.50", ""), ("b", "new", "d", "1", None)])
+    found = {(r.brand, r["product"], r.retail_price, r.notes) for r in carry_over_entries(sheet, last).collect()}
+    assert found == {("b", "a1", "9.00", "seen"), ("c", "A1", "9.50", "seen"), ("b", "new", "1", "")}
 
 
 def test_publish_and_write_matches_publish(spark, sf0001):

@@ -6,6 +6,8 @@ import csv
 import os
 import tempfile
 
+import pytest
+
 from skuflow.plans.audit import find_unlisted_stock
 from skuflow.sources.import_csv import (
     import_staging_files,
@@ -16,47 +18,62 @@ from skuflow.sources.import_csv import (
 from skuflow.sources.staging_csv import STAGING_LABELS, read_staging_csv
 from skuflow.sources.tables import read_table
 from skuflow.streaming.import_stream import start_import_stream
-from skuflow.streaming.stock_stream import current_unlisted_stock, start_unlisted_stock_stream
+from skuflow.streaming.stock_stream import StockTotals, current_unlisted_stock, start_unlisted_stock_stream
 from tests.compare import rows_of
 
 
-def test_stock_stream_equals_batch_audit(spark, odd):
-    stock = read_table(spark, odd, "stock_report")
-    styles = read_table(spark, odd, "pos_styles")
-    listed = read_table(spark, odd, "listed_styles").where("listed_style IS NOT NULL")
+@pytest.fixture()
+def stock(spark, odd):
+    """The stock report, its style master, and listed styles without a null."""
+    listed = read_table(spark, odd, "listed_styles")
+    return read_table(spark, odd, "stock_report"), read_table(spark, odd, "pos_styles"), listed.dropna()
+
+
+def test_stock_stream_equals_batch_audit(spark, stock):
+    """Files arrive one per batch, in two starts, and sums are added up after every second batch."""
+    report, styles, listed = stock
     root = tempfile.mkdtemp(prefix="stock-stream-")
-    # The stock rows arrive as six files in shuffled order, one file per batch.
-    stock.repartition(6).write.parquet(f"{root}/landing")
-    query = start_unlisted_stock_stream(
-        spark,
-        f"{root}/landing",
-        styles,
-        listed,
-        f"{root}/changelog",
-        f"{root}/checkpoint",
-        available_now=True,
-        max_files_per_trigger=1,
-    )
-    query.awaitTermination()
-    streamed = current_unlisted_stock(spark, f"{root}/changelog")
-    batch = find_unlisted_stock(stock, styles, listed)
-    assert rows_of(streamed.collect()) == rows_of(batch.collect())
-    assert len(os.listdir(f"{root}/changelog")) > 2
+    early, late = report.randomSplit([0.6, 0.4], seed=1)
+    for part in (early, late):
+        part.repartition(5).write.mode("append").parquet(f"{root}/landing")
+        start_unlisted_stock_stream(
+            spark,
+            f"{root}/landing",
+            f"{root}/totals",
+            f"{root}/checkpoint",
+            available_now=True,
+            max_files_per_trigger=1,
+            compact_every=4,
+        ).awaitTermination()
+    streamed = current_unlisted_stock(spark, f"{root}/totals", styles, listed)
+    expected = rows_of(find_unlisted_stock(report, styles, listed).collect())
+    assert rows_of(streamed.collect()) == expected and len(expected) > 10
+    sums = StockTotals(spark, f"{root}/totals")
+    assert len(sums._tables()) == 3 and len(sums.runs.names()) == 12
+    # A batch that is replayed counts no row twice.
+    name = sums.runs.names()[0].rsplit("-", 2)[0]
+    sums.add(name, 9, report)
+    assert rows_of(current_unlisted_stock(spark, f"{root}/totals", styles, listed).collect()) == expected
 
 
-def test_stock_stream_null_listed_value_empties_result(spark, odd):
-    stock = read_table(spark, odd, "stock_report")
-    styles = read_table(spark, odd, "pos_styles")
-    listed = read_table(spark, odd, "listed_styles")
+def test_sums_of_two_streams_are_not_mixed(spark, stock):
     root = tempfile.mkdtemp(prefix="stock-stream-")
-    stock.write.parquet(f"{root}/landing")
-    query = start_unlisted_stock_stream(
-        spark, f"{root}/landing", styles, listed, f"{root}/changelog", f"{root}/checkpoint", available_now=True
-    )
-    query.awaitTermination()
+    sums = StockTotals(spark, root)
+    assert sums.read().count() == 0
+    for stream in ("one", "two"):
+        sums.add(stream, 0, stock[0])
+    with pytest.raises(ValueError, match="several streams"):
+        sums.read()
+
+
+def test_null_listed_value_empties_the_worksheet(spark, odd, stock):
+    report, styles, _ = stock
+    listed = read_table(spark, odd, "listed_styles")
+    sums = StockTotals(spark, tempfile.mkdtemp(prefix="stock-stream-"))
+    sums.add("stream", 0, report)
     assert listed.where("listed_style IS NULL").count() > 0
-    assert current_unlisted_stock(spark, f"{root}/changelog").count() == 0
-    assert find_unlisted_stock(stock, styles, listed).count() == 0
+    assert current_unlisted_stock(spark, sums.runs.folder, styles, listed).count() == 0
+    assert find_unlisted_stock(report, styles, listed).count() == 0
 
 
 def _land(root, name, rows):
