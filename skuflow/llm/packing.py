@@ -12,8 +12,8 @@ than lengths, however many documents there are.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -23,15 +23,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skuflow.llm.words import encoded, groups_by_size
+from skuflow.llm.words import SPACE, encoded, groups_by_size
 from skuflow.session import Workspace
 
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 BLOCK_BYTES = 1 << 22
-SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|$)")
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
+IS_LETTER, IS_MARK = np.zeros((2, 256), bool)
+IS_LETTER[ord("a") : ord("z") + 1] = True
+IS_MARK[[ord("."), ord(",")]] = True
 
 
 def _byte_letters() -> dict[int, int]:
@@ -77,10 +81,27 @@ class WordTokens:
         self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], "<u4")])
         self.ends = np.concatenate([self.ends, ends])
 
+    @staticmethod
+    def split(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+        """Words of all texts in a row, and how many each text has.
+
+        Letters become lower-case, and a sentence mark after a word is a word of
+        its own. Texts that may hold special tokens stay as they are.
+        """
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+        special = np.repeat([b"<|" in t for t in texts], np.diff(ends, prepend=0))
+        data = np.where(special, data, LOWER[data]) if special.any() else LOWER[data]
+        marks = np.flatnonzero(IS_MARK[data[1:-1]] & IS_LETTER[data[:-2]] & SPACE[data[2:]] & ~special[1:-1]) + 1
+        data = np.insert(data, marks, ord(" "))
+        space = np.concatenate(([True], SPACE[data]))
+        starts = np.flatnonzero(space[:-1] & ~space[1:])
+        before = np.searchsorted(starts, ends + np.searchsorted(marks, ends))
+        return data.tobytes().split(), np.diff(before, prepend=0)
+
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the length of each."""
-        split = [(t if b"<|" in t else SENTENCE_MARK.sub(rb" \1", t.lower())).split() for t in texts]
-        words = [w for s in split for w in s]
+        words, counts = self.split(texts)
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
         new = list(set(words).difference(self.place))
@@ -89,15 +110,20 @@ class WordTokens:
         at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
         sizes = self.ends[at + 1] - self.ends[at]
         running = np.concatenate(([0], np.cumsum(sizes)))
-        last_word = np.cumsum([len(s) for s in split])
-        lengths = np.diff(running[last_word], prepend=0) + 1
+        lengths = np.diff(running[np.cumsum(counts)], prepend=0) + 1
         out = np.full(lengths.sum(), end_id, "<u4")
-        text_of_word = np.repeat(np.arange(len(texts)), [len(s) for s in split])
+        text_of_word = np.repeat(np.arange(len(texts)), counts)
         step = np.arange(running[-1]) - np.repeat(running[:-1], sizes)
         out[np.arange(running[-1]) + np.repeat(text_of_word, sizes)] = self.ids[np.repeat(self.ends[at], sizes) + step]
         return out, lengths
 
 
+@lru_cache(1)
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The tokenizer of a Python worker, which remembers words from task to task."""
+    return WordTokens(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Cut each document's ids, ``end_id`` included, into pieces of at most ``capacity``.
 
@@ -108,7 +134,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, task = WordTokens(tokenizer_file), TaskContext.get().partitionId()
+        tokens, task = word_tokens(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             texts = encoded(batch["text"])
