@@ -1,7 +1,7 @@
 """Encoding into SentencePiece vocabularies, and decoding, for texts of any length.
 
 The encoding is the sequence of pieces with the largest sum of scores. Texts of
-ordinary length are encoded in one go. A giant text is cut into chunks, and a
+ordinary length are encoded in one go by the SentencePiece library. A giant text is cut into chunks, and a
 piece may reach from one chunk into the next, by less than the longest piece.
 So a chunk is described by a small matrix: for every reach into it and every
 reach out of it, the best sum of scores in between. Such matrices combine
@@ -14,16 +14,19 @@ pieces, all chunks at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from skuflow.llm.words import groups_by_size
 from skuflow.session import Workspace
 
 SPACE = "▁"
@@ -35,6 +38,21 @@ UNKNOWN_PENALTY = 10.0
 CHUNK_CHARS = 1 << 16
 BLOCK_CHUNKS = 1024
 REMEMBERED_WORDS = 500_000
+#: Characters of text, or ids, that are handled at once.
+SLICE = 1 << 20
+
+
+@lru_cache(1)
+def best_sum_processor(model_file: str) -> SentencePieceProcessor:
+    """The library's search for the largest sum of scores over a model's pieces.
+
+    Models made by merging carry scores too, but would be searched merge by merge.
+    """
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(model_file, "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    return SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
 def normalised(text: str | None) -> str:
@@ -155,12 +173,18 @@ class Pieces:
         tail = self.back(text[last:], self.forward(text[last:], 0, size - last)[1], 0, end - last)
         return head + [i for w in words for i in self.word(w)[1]] + tail
 
-    def decode(self, ids: list[int], first: bool = True) -> bytes:
+    def decode(self, ids: Iterable[int], first: bool = True) -> bytes:
         """Text of ids in UTF-8; the first ids of a text lose the space put in front."""
-        data = b"".join([self.as_bytes[i] for i in ids])
+        data = b"".join(map(self.as_bytes.__getitem__, ids))
         return data[1:] if first and data[:1] == b" " else data
 
 
+@lru_cache(1)
+def worker_pieces(model_file: str) -> Pieces:
+    """The vocabulary of a Python worker, kept from task to task."""
+    return Pieces(model_file)
+
+
 def combined(matrices: list[np.ndarray]) -> np.ndarray:
     """Best scores across several chunks in a row."""
     total = matrices[0]
@@ -190,7 +214,7 @@ def _giant(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ahead = Pieces(model_file).longest - 1
+        ahead = worker_pieces(model_file).longest - 1
         for batch in batches:
             for doc_id, text, row in zip(batch["doc_id"], batch["text"], batch["row"]):
                 text = normalised(text)
@@ -204,7 +228,7 @@ def _giant(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFrame:
     chunks = chunks.repartition("row", "chunk")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model_file)
+        pieces = worker_pieces(model_file)
         for batch in batches:
             found = [pieces.transfer(t, n).tobytes() for t, n in zip(batch["part"], batch["size"])]
             yield batch[["row", "chunk"]].assign(block=batch["chunk"] // BLOCK_CHUNKS, matrix=found)
@@ -237,7 +261,7 @@ def _giant(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFrame:
     )
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model_file)
+        pieces = worker_pieces(model_file)
         for batch in batches:
             given = zip(batch["part"], batch["size"], batch["reach_in"], batch["reach_out"])
             yield batch[["doc_id", "chunk"]].assign(ids=[pieces.between(*g) for g in given])
@@ -249,30 +273,40 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHA
     """Encode the whole ``text`` of every row: ``doc_id``, ``chunk`` (0 on) and ``ids``.
 
     A text of up to ``chunk_chars`` characters gives one row, a longer one a row
-    for each of its chunks; their ids in a row are those of the whole text. An
-    empty or missing text gives one row without ids. ``chunk_chars`` must
+    for each of its chunks. Their ids in a row have the largest sum of scores for
+    the whole text; where several encodings have it, a whole text and a chunked
+    one may get different ones. An empty or missing text gives one row without ids. ``chunk_chars`` must
     exceed the longest piece.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model_file)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = best_sum_processor(model_file)
         for batch in batches:
-            ids = [pieces.encode(normalised(t)) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "chunk": 0, "ids": pd.Series(ids, batch.index, object)})
+            sizes = pc.binary_length(batch["text"]).to_pylist()
+            for part in groups_by_size(sizes, SLICE):
+                rows = batch.slice(part.start, part.stop - part.start)
+                found = processor.encode(rows["text"].to_pylist(), num_threads=1)
+                lengths = np.fromiter(map(len, found), np.int64, len(found))
+                ids = np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, lengths.cumsum()], pa.int32()), pa.array(ids))
+                chunk = pa.array(np.zeros(len(found), np.int64))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], chunk, lists], ["doc_id", "chunk", "ids"])
 
     is_short = F.char_length("text") < chunk_chars
-    short = docs.where(is_short).mapInPandas(encode, f"doc_id {kind}, chunk long, ids array<int>")
+    short = docs.where(is_short).mapInArrow(encode, f"doc_id {kind}, chunk long, ids array<int>")
     return short.unionByName(_giant(docs.where(~is_short), model_file, chunk_chars))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, the chunk's text, to rows with ``chunk`` and ``ids``; chunks in order give the whole text."""
 
-    def decode(batches):
-        pieces = Pieces(model_file)
-        for chunk, ids in batches:
-            yield pd.Series([pieces.decode(i, c == 0).decode("utf-8", "replace") for c, i in zip(chunk, ids)], dtype=object)
+    def decode(chunks: pa.Array, ids: pa.Array) -> pa.Array:
+        pieces, texts = worker_pieces(model_file), []
+        for part in groups_by_size(ids.value_lengths().to_pylist(), SLICE):
+            own = zip(chunks[part].to_pylist(), ids[part])
+            texts.append(pa.array([pieces.decode(i.values.to_pylist(), c == 0).decode("utf-8", "replace") for c, i in own]))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
-    return encoded.withColumn("text", F.pandas_udf(decode, "string", PandasUDFType.SCALAR_ITER)("chunk", "ids"))
+    return encoded.withColumn("text", F.arrow_udf(decode, "string")("chunk", "ids"))
