@@ -43,7 +43,7 @@ class DigestIndex:
         self.buckets = self._stored_buckets(path, buckets or shuffle_partitions(spark))
         self.name = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
-            f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT, keep_length BIGINT, group_size BIGINT) "
+            f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT, keep_length BIGINT, group_size BIGINT, batch STRING) "
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             f"LOCATION '{path}'"
         )
@@ -74,11 +74,11 @@ class DigestIndex:
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def append(self, groups: DataFrame) -> None:
-        """Add the digests that the index lacks; those it has keep their entry."""
+    def append(self, groups: DataFrame, batch: str) -> None:
+        """Add the digests that the index lacks, with the batch that brings them; those it has keep their entry."""
         fresh = groups.join(self.table(), "digest", "left_anti")
         (
-            fresh.select("digest", "keep_id", "keep_length", "group_size")
+            fresh.select("digest", "keep_id", "keep_length", "group_size", F.lit(batch).alias("batch"))
             .repartition(self.buckets, "digest")
             .write.mode("append")
             .format("parquet")
@@ -98,7 +98,7 @@ def _batch_groups(hashed: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Add new documents to the index and say of each whether it stays.
 
     Texts are equal when nothing but white space tells them apart; missing
@@ -110,7 +110,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     stay: ``keep_id`` then names the earlier document, and ``group_size`` is
     that of the batch that brought it. A row repeated with its id stays as
     often as it is given.
+
+    ``batch`` names the batch. One that is given again, after a stop between its
+    entry in the index and the use of the result, is decided as the first time.
     """
+    batch = batch or uuid.uuid4().hex
     work = Workspace(docs.sparkSession, "exact_duplicates")
     own = docs.drop("text_digest", "keep_id", "group_size", "kept")
     hashed = own.withColumn("_digest", F.unhex(F.sha2(normalised(F.col("text")), 256)))
@@ -118,7 +122,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         _batch_groups(hashed.select("doc_id", "_digest", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("_length"))),
         "groups",
     )
-    known = index.table().select("digest", F.col("keep_id").alias("_known"), F.col("group_size").alias("_known_size"))
+    known = index.table().where(~F.col("batch").eqNullSafe(F.lit(batch))).select("digest", F.col("keep_id").alias("_known"), F.col("group_size").alias("_known_size"))
     decided = work.table(
         groups.join(known, "digest", "left").select(
             F.col("digest").alias("_digest"),
@@ -128,7 +132,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         ),
         "decided",
     )
-    index.append(groups)
+    index.append(groups, batch)
     return (
         hashed.join(decided, "_digest")
         .withColumn("kept", F.col("_new") & F.col("doc_id").eqNullSafe(F.col("keep_id")))

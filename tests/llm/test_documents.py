@@ -97,7 +97,10 @@ def test_exact_duplicates_across_batches(spark, docs, texts):
     assert found[3].keep_id == 5 and found[3].group_size == 3 and found[0].keep_id == 2
     assert bytes(found[4].text_digest) == hashlib.sha256(b"one").digest()
     later = spark.createDataFrame([(100, "o n e"), (101, "new")], "doc_id long, text string")
-    assert {(r.doc_id, r.kept) for r in exact.deduplicate(later, index).collect()} == {(100, False), (101, True)}
+    for _ in range(2):  # a named batch may be given again
+        again = exact.deduplicate(later, index, "second").collect()
+        assert {(r.doc_id, r.kept) for r in again} == {(100, False), (101, True)}
+    assert not any(r.kept for r in exact.deduplicate(later, index, "third").collect())
 
 
 def test_digest_index_opened_under_other_settings(spark):
