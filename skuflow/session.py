@@ -90,7 +90,8 @@ class Workspace:
     """Intermediate tables of one run, in a folder of their own.
 
     ``table`` writes a DataFrame below the shared folder and reads it back;
-    ``drop`` removes tables of this workspace that no later step reads.
+    ``drop`` removes tables of this workspace that no later step reads, and
+    ``result`` leaves nothing but the run's result.
     Nothing outside the workspace's own, freshly named folder is ever removed.
     """
 
@@ -98,14 +99,23 @@ class Workspace:
         self.spark = spark
         self.root = fresh_dir(spark, purpose)
         self._tables = 0
+        self._kept: dict[str, DataFrame] = {}
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next table and return a scan of it."""
         self._tables += 1
         path = f"{self.root}/{self._tables:03d}-{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         table._workspace_path = path
+        self._kept[path] = table
+        return table
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the last table and remove all others of this workspace."""
+        earlier = list(self._kept.values())
+        table = self.table(df, "result")
+        self.drop(*earlier)
         return table
 
     def drop(self, *tables: DataFrame) -> None:
@@ -115,3 +125,4 @@ class Workspace:
             if not table._workspace_path.startswith(f"{self.root}/"):
                 raise ValueError(f"not a table of this workspace: {table._workspace_path}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._kept.pop(table._workspace_path, None)
