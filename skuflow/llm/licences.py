@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuflow.llm.licence_texts import LICENCE_PHRASES, LICENCE_TEXTS
+from skuflow.llm.words import BASE, FIRST_BYTES
 
 PHRASE, TEXT = "phrase", "text"
 #: Passages of fewer words are too common to count towards a licence text.
@@ -45,8 +46,6 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 IN_WORD = np.zeros(256, bool)
 IN_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(0x80, 0x100)]] = True
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def split_words(text: str) -> list[bytes]:
@@ -70,7 +69,7 @@ class Vocabulary:
     def _mixed(columns: Sequence[np.ndarray]) -> np.ndarray:
         out = np.zeros(len(columns[0]), np.uint64)
         for column in columns:
-            out = (out ^ column) * FACTOR
+            out = (out ^ column) * BASE
         return out
 
     def numbers(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 from math import erf
 
@@ -187,17 +188,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
     (1 on), ``vec_id`` and ``score``; ties go to the lesser id. Equal vectors are
     hashed once, with the least k + 1 of their ids, so many copies of a vector
-    cost no more than one. Vectors without a direction (see ``is_usable``) and
-    those whose length is not the commonest one take no part. A query whose
-    buckets held fewer than ``k`` others is compared with all vectors. Queries
+    cost no more than one. Vectors without a direction (see ``is_usable``) take no
+    part. Vectors are compared with those of the same length, one length after
+    another. A query whose buckets held fewer than ``k`` others is compared with all vectors. Queries
     that repeat an id count once.
     """
     work = Workspace(vectors.sparkSession, "neighbours")
     usable = vectors.where(is_usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector")
     )
-    common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = common["n"] if common else 1
+    asked = queries.where(is_usable(F.col("embedding"))).select(
+        F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
+    sizes = [r["n"] for r in usable.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    found = [_nearest_of_size(work, usable, asked, size, k, recall) for size in sizes or [1]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_size(
+    work: Workspace, usable: DataFrame, queries: DataFrame, size: int, k: int, recall: float
+) -> DataFrame:
+    """Neighbours among the vectors with ``size`` components."""
     by_id = Window.partitionBy("vector").orderBy("vec_id")
     index = work.table(
         usable.where(F.size("vector") == size)
@@ -208,9 +219,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
         "index",
     )
     asked = work.table(
-        queries.where(is_usable(F.col("embedding")) & (F.size("embedding") == size))
-        .select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector"))
-        .dropDuplicates(["query_id"]),
+        queries.where(F.size("vector") == size).dropDuplicates(["query_id"]),
         "queries",
     )
     distance = _distance_to_plan_for(index, asked, k)

@@ -8,14 +8,16 @@ so words can be found in the encoded text.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-SLICE_BYTES = 1 << 21
+#: Masks that keep the first bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+LONG_WORD = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,25 +61,21 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word of one text or of texts joined by a space.
 
-    The text is read in slices that end between words, so that the working
-    arrays stay small next to a very long text.
+    Eight bytes of every word at a time are mixed into its hash. Words beyond
+    ``LONG_WORD`` bytes are rare and hashed one by one.
     """
     data = np.frombuffer(text, np.uint8)
     starts, ends = word_bounds(data)
-    hashes = np.empty(len(starts), np.uint64)
-    for part in groups_by_size_array(ends - starts, SLICE_BYTES):
-        lengths = ends[part] - starts[part]
-        first = np.cumsum(lengths) - lengths
-        within = np.arange(lengths.sum()) - np.repeat(first, lengths)
-        at = within + np.repeat(starts[part], lengths)
-        values = BYTE_VALUES[data[at]] * powers(int(lengths.max()))[within]
-        hashes[part] = mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    lengths = ends - starts
+    hashes = mix(lengths.astype(np.uint64) + BASE)
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    left, at = np.flatnonzero(lengths <= LONG_WORD), 0
+    while len(left):
+        own = eight[starts[left] + at] & FIRST_BYTES[np.minimum(lengths[left] - at, 8)]
+        hashes[left] = mix((hashes[left] ^ own) * BASE)
+        at += 8
+        left = left[lengths[left] > at]
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        digest = blake2b(text[starts[i] : ends[i]], digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, np.uint64)[0]
     return hashes, starts, ends
-
-
-def groups_by_size_array(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """As ``groups_by_size``, for a long array: cuts where the running sum passes multiples of the limit."""
-    if len(sizes):
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
-        bounds = [0, *cuts.tolist(), len(sizes)]
-        yield from (slice(a, b) for a, b in zip(bounds, bounds[1:]))

@@ -57,6 +57,14 @@ def test_repeated_passages(docs, texts):
         assert (found[i].text or "").split() == [w for k, w in enumerate(own) if k not in gone]
 
 
+def test_crafted_words_stay(spark):
+    """Made-up words that defeat sums of bytes weighted by powers: each letter depends on the ones in its number's bits."""
+    ends = ["".join("ab"[(i.bit_count() + turn) % 2] for i in range(n)) for n in (64, 1024) for turn in (0, 1)]
+    rows = [(i, f"{word} {prose(50 + i // 2, 34)}") for i, word in enumerate(ends)]
+    found = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.n_removed for r in found.collect()} == {0}
+
+
 def test_similar_lines(docs, texts):
     first, keep = [], defaultdict(list)
     for i, row in enumerate(docs.collect()):
@@ -181,10 +189,12 @@ def test_nearest_neighbours(spark):
     vectors = random.normal(size=(300, 16))
     vectors[7] = vectors[8] * 2
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
+    rows += [(910, [1.0, 0.0]), (911, [1.0, 0.5]), (912, [1.0, 1.0])]  # another length
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = defaultdict(list)
-    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 10 = 0 OR vec_id > 800 OR vec_id = 7")).orderBy("rank").collect():
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 10 = 0 OR vec_id BETWEEN 800 AND 911 OR vec_id = 7")).orderBy("rank").collect():
         found[r.query_id].append(r.vec_id)
+    assert (found.pop(910), found.pop(911)) == ([911, 912], [912, 910])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     true = {q: [i for i in np.argsort(-unit @ unit[q]) if i != q][:5] for q in found}
     assert len(found) == 31 and found[7][0] == 8
