@@ -12,9 +12,10 @@ its stretch can occur twice. Counting names therefore rules out most text that
 is not repeated, at a fraction of the rows that counting windows would take.
 What remains is verified window by window with 128-bit hashes.
 
-Documents are read in chunks. A chunk sends each name at most twice, and gets
-back those that occurred at least twice anywhere; so a passage shared by a
-third of all documents is a few rows per chunk, never a list of pairs.
+Documents are read in chunks of limited size. A chunk sends each name at most
+twice, one row each, and gets back those that occurred at least twice anywhere;
+so a passage shared by a third of all documents is a few rows per chunk, never a
+list of pairs, and the rows grow in proportion to the text.
 """
 
 from __future__ import annotations
@@ -23,21 +24,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skuflow.llm.words import BASE, encoded, mix, powers, word_hashes
+from skuflow.llm.words import BASE, encoded, groups_by_size, mix, powers, word_hashes
 from skuflow.session import Workspace
 
 WINDOW_WORDS = 35
 PAIR_ROUNDS = 6
-CHUNK_ROWS = 256
-#: Bytes of text per bucket of names; sets how many groups share the counting.
-BUCKET_TEXT = 1 << 21
+#: Bytes of a chunk's rows; a longer document is a chunk of its own.
+CHUNK_BYTES = 1 << 21
+#: What a row of a document weighs besides its text.
+ROW_BYTES = 256
 SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)
 NAME_A, NAME_B = np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xABC98388FB8FAC03)
-#: Rows of a task's split, as numbered by monotonically_increasing_id.
-SPLIT_ROWS = 1 << 33
 
 
 class ChunkWords:
@@ -116,51 +117,44 @@ def _at_most_twice(names: np.ndarray) -> np.ndarray:
     return names
 
 
-def _to_buckets(chunk: int, names: np.ndarray, bits: int) -> pa.Table:
-    """Rows (bucket, chunk, names) for counting."""
-    names = _at_most_twice(names)
-    bucket = (names[:, 0] >> np.uint64(64 - bits)).astype(np.int64)
-    cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
-    parts = [names[a:b].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(names)])]
-    return pa.table(
-        {
-            "bucket": pa.array(bucket[cuts], pa.int64()),
-            "chunk": pa.array([chunk] * len(parts), pa.int64()),
-            "names": pa.array(parts, pa.binary()),
-        }
-    )
-
-
-NAMES_SCHEMA = "bucket long, chunk long, names binary"
-
-
-def _repeated(sent: DataFrame, columns: int) -> DataFrame:
-    """To each chunk, the names it sent that were sent at least twice in all."""
-
-    def count(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64).reshape(-1, columns) for x in table["names"].to_pylist()]
-        owner = np.repeat(table["chunk"].to_numpy(), [len(x) for x in parts])
-        names = np.concatenate(parts)
-        order = np.lexsort((owner, *names.T[::-1]))
-        names, owner = names[order], owner[order]
-        same = (names[1:] == names[:-1]).all(1)
-        again = np.r_[same, False] | np.r_[False, same]
-        once = np.r_[True, ~(same & (owner[1:] == owner[:-1]))]
-        names, owner = names[again & once], owner[again & once]
-        order = np.argsort(owner, kind="stable")
-        names, owner = names[order], owner[order]
-        cuts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
-        back = [names[a:b].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(names)])]
-        return pa.table({"chunk": pa.array(owner[cuts], pa.int64()), "names": pa.array(back, pa.binary())})
-
-    return sent.groupBy("bucket").applyInArrow(count, "chunk long, names binary")
-
-
-def _received(table: pa.Table, columns: int) -> np.ndarray:
-    names = np.frombuffer(b"".join(table["names"].to_pylist()), np.uint64).reshape(-1, columns)
+def _sent(chunk: int, names: np.ndarray) -> pa.Table:
+    """Rows (chunk, name) for counting; a name is one or two numbers."""
+    names = _at_most_twice(names).view(np.int64)
+    columns = {f"name_{i}": names[:, i] for i in range(names.shape[1])}
+    return pa.table({"chunk": np.full(len(names), chunk, np.int64)} | columns)
+
+
+NAMES_SCHEMA = "chunk long, name_0 long"
+WINDOWS_SCHEMA = "chunk long, name_0 long, name_1 long"
+
+
+def _repeated(sent: DataFrame) -> DataFrame:
+    """The rows whose name was sent at least twice in all."""
+    same = Window.partitionBy(*sent.columns[1:])
+    return sent.withColumn("times", F.count(F.lit(1)).over(same)).where("times > 1").drop("times")
+
+
+def _received(table: pa.Table) -> np.ndarray:
+    names = np.column_stack([column.to_numpy() for column in table.columns[1:]]).view(np.uint64)
     return names[np.lexsort(names.T[::-1])]
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as chunks: all columns of some rows as one compressed Arrow stream."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False) + ROW_BYTES
+        for rows in groups_by_size(sizes.tolist(), CHUNK_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write_batch(batch[rows])
+            yield pa.record_batch({"documents": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def _documents(blob: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(blob.as_buffer()).read_all()
+
+
 def _is_among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(names), bool)
@@ -197,32 +191,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     missing), ``n_words`` and ``n_removed``; columns of these names are replaced.
     """
     work = Workspace(docs.sparkSession, "repeated_passages")
-    row = F.monotonically_increasing_id()
-    given = work.table(docs.drop("n_words", "n_removed", "_chunk").withColumn("_row", row), "given")
-    place = F.col("_row") % SPLIT_ROWS
-    chunked = given.withColumn("_chunk", F.col("_row") - place + F.floor(place / CHUNK_ROWS)).drop("_row")
-    texts = chunked.select("_chunk", "text")
-    size = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(6, int(size // BUCKET_TEXT).bit_length())
+    docs = docs.drop("n_words", "n_removed")
+    chunks = docs.mapInArrow(_chunks, "documents binary").withColumn("chunk", F.monotonically_increasing_id())
+    chunks = work.table(chunks, "chunks")
 
     def send_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk, text = batch["_chunk"].to_numpy(), batch["text"].to_pylist()
-            cuts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]][: len(chunk)])
-            for a, b in zip(cuts, np.r_[cuts[1:], len(chunk)]):
-                names, _, _ = telling_names(ChunkWords(encoded(text[a:b])), window)
-                yield from _to_buckets(int(chunk[a]), names, bits).to_batches()
+            for chunk, documents in zip(batch["chunk"].to_pylist(), batch["documents"]):
+                words = ChunkWords(encoded(_documents(documents)["text"].to_pylist()))
+                yield from _sent(chunk, telling_names(words, window)[0]).to_batches()
 
     def send_windows(own: pa.Table, names: pa.Table) -> pa.Table:
-        if not len(own):
-            return _to_buckets(0, np.zeros((0, 2), np.uint64), bits)
-        words = ChunkWords(encoded(own["text"].to_pylist()))
-        starts = _candidates(words, _received(names, 1), window)
-        return _to_buckets(own["_chunk"][0].as_py(), words.window_names(starts, window), bits)
+        words = ChunkWords(encoded(_documents(own["documents"][0])["text"].to_pylist()))
+        starts = _candidates(words, _received(names), window)
+        return _sent(own["chunk"][0].as_py(), words.window_names(starts, window))
 
     def cut(own: pa.Table, names: pa.Table) -> pa.Table:
-        data = encoded(own["text"].to_pylist())
-        words, known = ChunkWords(data), _received(names, 2)
+        own = _documents(own["documents"][0])
+        texts = own["text"].to_pylist()
+        data = encoded(texts)
+        words, known = ChunkWords(data), _received(names)
         counts = np.bincount(words.doc, minlength=len(data))
         removed = np.zeros(len(words.doc), bool)
         if len(known):
@@ -232,20 +220,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
             change[window:] -= np.bincount(hit, minlength=len(words.wall))[: len(words.wall)]
             removed = np.cumsum(change)[words.place] > 0
         lost = np.bincount(words.doc, removed, len(data)).astype(np.int64)
-        texts, last = own["text"].to_pylist(), np.cumsum(counts)
+        last = np.cumsum(counts)
         for i in np.flatnonzero(lost):
             of = slice(last[i] - counts[i], last[i])
             at = words.text_starts[i]
             texts[i] = _without(data[i], words.starts[of] - at, words.ends[of] - at, removed[of])
         text = own.schema.get_field_index("text")
         out = own.set_column(text, own.schema.field(text), pa.array(texts, own.schema.field(text).type))
-        return out.drop_columns(["_chunk"]).append_column("n_words", pa.array(counts, pa.int64())).append_column(
-            "n_removed", pa.array(lost, pa.int64())
-        )
+        return out.append_column("n_words", pa.array(counts, pa.int64())).append_column("n_removed", pa.array(lost, pa.int64()))
 
-    names = work.table(_repeated(texts.mapInArrow(send_names, NAMES_SCHEMA), 1), "names")
-    windows = texts.groupBy("_chunk").cogroup(names.groupBy("chunk")).applyInArrow(send_windows, NAMES_SCHEMA)
-    repeated = work.table(_repeated(windows, 2), "windows")
+    by_chunk = chunks.groupBy("chunk")
+    names = work.table(_repeated(chunks.mapInArrow(send_names, NAMES_SCHEMA)), "names")
+    windows = by_chunk.cogroup(names.groupBy("chunk")).applyInArrow(send_windows, WINDOWS_SCHEMA)
+    repeated = work.table(_repeated(windows), "windows")
     work.drop(names)
-    schema = chunked.drop("_chunk").withColumn("n_words", F.lit(0).cast("long")).withColumn("n_removed", F.lit(0).cast("long")).schema
-    return chunked.groupBy("_chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(cut, schema)
+    schema = docs.withColumn("n_words", F.lit(0).cast("long")).withColumn("n_removed", F.lit(0).cast("long")).schema
+    return by_chunk.cogroup(repeated.groupBy("chunk")).applyInArrow(cut, schema)

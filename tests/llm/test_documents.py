@@ -207,3 +207,13 @@ def test_nearest_neighbours(spark):
 )
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_passages_keep_other_columns(spark, monkeypatch):
+    """Chunks of one document each; columns of any name come back as they were."""
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 1)
+    rows = [(i, f"{prose(60, 40)} {prose(61 + i, 10)}", f"c{i}", None) for i in range(3)] + [(3, None, None, 5)]
+    given = spark.createDataFrame(rows, "_row long, text string, chunk string, n_words int")
+    found = {r._row: r for r in substrings.remove_repeated_passages(given).collect()}
+    assert [(found[i].text, found[i].chunk, found[i].n_removed) for i in range(3)] == [(prose(61 + i, 10), f"c{i}", 40) for i in range(3)]
+    assert (found[3].text, found[3].chunk, found[3].n_words) == (None, None, 0)
