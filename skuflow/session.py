@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+#: Has Spark remove the shuffle files of a query when it ends, not when its driver next collects garbage.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings the catalog jobs are tuned for. Adaptive execution re-plans joins
 # from measured sizes (a runtime-checked broadcast with sort-merge beyond it),
@@ -90,6 +92,7 @@ class Workspace:
     """Intermediate tables of one run, in a folder of their own.
 
     ``table`` writes a DataFrame below the shared folder and reads it back;
+    Spark removes the shuffle files behind it as soon as it is written.
     ``drop`` removes tables of this workspace that no later step reads, and
     ``result`` leaves nothing but the run's result.
     Nothing outside the workspace's own, freshly named folder is ever removed.
@@ -105,7 +108,12 @@ class Workspace:
         """Write ``df`` as the next table and return a scan of it."""
         self._tables += 1
         path = f"{self.root}/{self._tables:03d}-{name}"
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+        try:
+            df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         table._workspace_path = path
         self._kept[path] = table
