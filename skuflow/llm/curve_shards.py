@@ -12,7 +12,6 @@ Everything here is a DataFrame or SQL expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,31 +24,34 @@ RANGE_BITS = 6
 PERCENTILE_ACCURACY = 10_000
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An image of the column that keeps its order: texts by the six bytes after what all values start with."""
-    if not isinstance(df.schema[name].dataType, StringType):
-        return F.col(name).cast("double")
-    least, most = df.agg(F.min(name), F.max(name)).first()
-    shared = len(commonprefix([least or "", most or ""]).encode())
-    tail = F.substring(F.encode(F.col(name), "UTF-8"), shared + 1, 6)
-    return F.conv(F.rpad(F.hex(tail), 12, "0"), 16, 10).cast("double")
+def _text_limits(df: DataFrame, name: str, ranges: int) -> list[str]:
+    """Texts that cut a column's different values, compared whole, into ``ranges`` equal parts; fewer if it has fewer."""
+    values = df.select(F.col(name).alias("value")).dropna().distinct()
+    numbered = number_rows(values, [F.col("value").asc()], name="place")
+    total = numbered.count()
+    part = [F.floor(place * ranges / F.lit(total)) for place in (F.col("place") - 1, F.col("place"))]
+    return [r.value for r in numbered.where((part[0] < part[1]) & (F.col("place") < total)).collect()]
 
 
 def range_numbers(df: DataFrame, columns: Sequence[str], bits: int = RANGE_BITS) -> list[Column]:
     """Per column, the number of the range that a row's value falls in.
 
-    Range limits are percentiles over all rows. Nulls fall in the first range.
+    Limits are percentiles: for numbers over all rows, for texts over the
+    different values. Nulls fall in the first range.
     """
-    images = [_as_number(df, c) for c in columns]
-    shares = [i / 2**bits for i in range(1, 2**bits)]
-    limits = df.agg(*[F.percentile_approx(x, shares, PERCENTILE_ACCURACY) for x in images]).first()
-    return [_range_number(x, sorted(set(cuts or [])), bits) for x, cuts in zip(images, limits)]
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, StringType)]
+    limits = {c: _text_limits(df, c, 2**bits) for c in texts}
+    if numbers := [c for c in columns if c not in texts]:
+        shares = [i / 2**bits for i in range(1, 2**bits)]
+        cuts = [F.percentile_approx(F.col(c).cast("double"), shares, PERCENTILE_ACCURACY) for c in numbers]
+        limits |= {c: sorted(set(found or [])) for c, found in zip(numbers, df.agg(*cuts).first())}
+    return [_range_number(F.col(c), "string" if c in texts else "double", limits[c], bits) for c in columns]
 
 
-def _range_number(value: Column, cuts: Sequence[float], bits: int) -> Column:
+def _range_number(value: Column, kind: str, cuts: Sequence[float | str], bits: int) -> Column:
     """Limits below the value, stretched to the whole side of the cube where a column has few values."""
-    limits = F.array(*[F.lit(float(cut)) for cut in cuts]).cast("array<double>")
-    below = F.size(F.filter(limits, lambda cut: cut < value)).cast("long")
+    limits = F.array(*[F.lit(cut) for cut in cuts]).cast(f"array<{kind}>")
+    below = F.size(F.filter(limits, lambda cut: cut < value.cast(kind))).cast("long")
     return F.floor(below * (1 << bits) / (len(cuts) + 1)).cast("long")
 
 

@@ -3,8 +3,10 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -98,6 +100,32 @@ def test_near_duplicates(docs, texts):
     assert found == {i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+def test_links_across_leaves_of_the_tree(spark):
+    """Made-up fingerprints in chains of 3 changed bits each, over many leaves: every chain is one component."""
+    random = np.random.default_rng(9)
+    prints, chain = [], {}
+    for number in range(300):
+        value = int(random.integers(0, 1 << 63))
+        for _ in range(4):
+            prints.append(value)
+            chain[value] = number
+            for bit in random.choice(64, 3, replace=False):
+                value ^= 1 << int(bit)
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), 3, leaf_size=32).collect()
+    root = {p: p for p in prints}
+
+    def top(p: int) -> int:
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for a, b in ((r.src % (1 << 64), r.dst % (1 << 64)) for r in links):
+        assert chain[a] == chain[b]
+        root[top(a)] = top(b)
+    assert len({top(p) for p in prints}) == 300
+
+
 def test_exact_duplicates_across_batches(spark, docs, texts):
     index = exact.DigestIndex(spark, fresh_dir(spark, "digests"))
     found = {r.doc_id: r for r in exact.deduplicate(docs, index).collect()}
@@ -159,6 +187,18 @@ def test_curve_shards(docs, texts):
     assert order == sorted(order)
 
 
+def test_written_shards_can_be_skipped(spark):
+    """A filter on either column rules most files out by their statistics; the texts differ only near their ends."""
+    rows = [(f"https://example.org/{i % 32:03d}", i * 7919 % 1024, i) for i in range(1024)]
+    given = spark.createDataFrame(rows, "site string, size long, doc_id long")
+    path = fresh_dir(spark, "shards")
+    curve_shards.write_shards(curve_shards.shard_along_curve(given, ["site", "size"], 16, ["doc_id"]), path)
+    files = [pq.read_table(f, partitioning=None) for f in Path(path).glob("shard=*/*.parquet")]
+    assert sum(map(len, files)) == 1024 and len(files) == 16
+    for column, value in (("site", rows[5][0]), ("size", 300)):
+        assert sum(min(f[column].to_pylist()) <= value <= max(f[column].to_pylist()) for f in files) <= 6
+
+
 def test_curve_neighbours_touch(spark):
     points = spark.range(256).selectExpr("id % 16 AS x", "id div 16 AS y")
     place = curve_shards.hilbert_index([points["x"], points["y"]], 4)
@@ -203,7 +243,12 @@ def test_nearest_neighbours(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [substrings.remove_repeated_passages, lines.deduplicate_lines, simhash.near_duplicate_groups],
+    [
+        substrings.remove_repeated_passages,
+        lines.deduplicate_lines,
+        simhash.near_duplicate_groups,
+        lambda docs: curve_shards.shard_along_curve(docs, ["source", "doc_id"], 5),
+    ],
 )
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
