@@ -25,6 +25,7 @@ from skuflow.operators.joins import exclude_listed, require_active_style
 from skuflow.session import fresh_dir
 from skuflow.sources.csv_files import EXACT_CSV_OPTIONS
 from skuflow.sources.files import FileSystem, join_files
+from skuflow.sources.staging_csv import csv_fields, unquoted
 
 # Worksheet columns in order, with their labels.
 WORKSHEET_LABELS = {
@@ -136,12 +137,46 @@ def write_audit_worksheet(sheet: DataFrame, path: str) -> None:
 
 
 def read_audit_worksheet(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a worksheet file: ``line_no`` (1 for the labels) and the 14 columns as text."""
-    schema = ", ".join(f"{c} string" for c in WORKSHEET_COLUMNS)
-    lines = spark.read.schema(schema).options(**_SHEET_OPTIONS).option("multiLine", "true").csv(path)
-    # A file with values that span lines is read by one task, in order.
-    number = (F.monotonically_increasing_id() + 1).alias("line_no")
-    return lines.select(number, *[text_or_empty(c).alias(c) for c in WORKSHEET_COLUMNS])
+    """Records of a worksheet file: ``line_no`` (1 for the labels) and the 14 columns as text.
+
+    All tasks read a share of the file. A line belongs to the record before it if
+    the quotes up to there are odd in number, so only the counts of each share are
+    needed to know where records start. Quotes within a value have to be doubled.
+    """
+    lines = (
+        spark.read.option("lineSep", "\n").text(path)
+        .select("value", F.monotonically_increasing_id().alias("_at"), F.col("_metadata.file_block_start").alias("_share"))
+        .withColumn("_quotes", F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    )
+    above = Window.partitionBy("_share").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("_odd", F.coalesce(F.sum("_quotes").over(above), F.lit(0)) % 2)
+    # In a share that starts within a value, records start after an odd number of quotes.
+    filled = F.col("value") != ""
+    shares = lines.groupBy("_share").agg(
+        F.sum("_quotes").alias("_all"),
+        F.count_if(filled & (F.col("_odd") == 0)).alias("_even"),
+        F.count_if(filled & (F.col("_odd") == 1)).alias("_uneven"),
+    )
+    before = Window.orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    shares = shares.withColumn("_in", F.coalesce(F.sum("_all").over(before), F.lit(0)) % 2)
+    starts = F.when(F.col("_in") == 0, F.col("_even")).otherwise(F.col("_uneven"))
+    shares = shares.select("_share", "_in", F.coalesce(F.sum(starts).over(before), F.lit(0)).alias("_records"))
+    upto = Window.partitionBy("_share").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = lines.join(F.broadcast(shares), "_share").withColumn(
+        "line_no", F.col("_records") + F.count_if(filled & (F.col("_odd") == F.col("_in"))).over(upto)
+    )
+    whole = (F.col("_odd") == F.col("_in")) & (F.col("_quotes") % 2 == 0)
+    spanning = (
+        numbered.where(~whole)
+        .groupBy("line_no")
+        .agg(F.sort_array(F.collect_list(F.struct("_at", "value"))).alias("_lines"))
+        .select("line_no", F.array_join("_lines.value", "\n").alias("value"))
+    )
+    records = numbered.where(whole & filled).select("line_no", "value").unionByName(spanning)
+    fields = records.withColumn("_fields", csv_fields(F.col("value")))
+    return fields.select(
+        "line_no", *[text_or_empty(unquoted(F.get("_fields", F.lit(i)))).alias(c) for i, c in enumerate(WORKSHEET_COLUMNS)]
+    )
 
 
 # Columns that people fill in.

@@ -59,6 +59,25 @@ def test_audit_worksheet_keeps_every_value(spark):
     assert [(r.line_no, r.description) for r in found[1:]] == [(i + 2, v or "") for i, v in enumerate(values)]
 
 
+def test_worksheet_is_read_in_shares(spark):
+    values = [f"{'x' * (i % 7)}\n\n{i}, \"\"\n" if i % 3 else f"line {i}" for i in range(200)]
+    out = f"{tempfile.mkdtemp(prefix='sheet-')}/worksheet.csv"
+    write_audit_worksheet(_sheet(spark, [(f"b{i:03}", "p", v, "1.00", "n\n") for i, v in enumerate(values)]), out)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for name in before:
+        spark.conf.set(name, "512")
+    try:
+        sheet = read_audit_worksheet(spark, out)
+        found = sheet.orderBy("line_no").collect()
+        shares = spark.read.text(out).rdd.getNumPartitions()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert shares > 10
+    assert [(r.line_no, r.description, r.notes) for r in found[1:]] == [(i + 2, v, "n\n") for i, v in enumerate(values)]
+    assert "FileScan text" in sheet._jdf.queryExecution().toString()
+
+
 def test_empty_worksheet_has_its_labels(spark):
     out = f"{tempfile.mkdtemp(prefix='sheet-')}/worksheet.csv"
     write_audit_worksheet(_sheet(spark, []), out)
