@@ -6,11 +6,14 @@ import csv
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from skuflow.plans.importer import build_import
+from skuflow.sources import csv_files
+from skuflow.sources.files import join_files
 from skuflow.sources.import_csv import (
     OrphanRunError,
     import_staging_files,
@@ -123,6 +126,19 @@ def test_staging_files_replace_earlier_ones(spark):
     assert [(r.file_name, r["product"]) for r in read_latest_staging(spark, out).collect()] == [("8", "B")]
 
 
+def test_long_staging_file_is_sorted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "PART_ROWS", 10)
+    blank = [F.lit("").alias(c) for c in STAGING_LABELS if c != "product"]
+    rows = spark.range(1, 101).select(F.lit("a b").alias("request_id"), F.col("id").alias("seq"), F.concat(F.lit("p"), "id").alias("product"), *blank)
+    joined = []
+    monkeypatch.setattr(csv_files, "join_files", lambda *args: (joined.append(len(args[1])), join_files(*args)))
+    written = write_staging_files(rows, tempfile.mkdtemp(prefix="long-"))
+    assert len(joined) == 1 and joined[0] > 3
+    (file,) = Path(written).glob("content=files/*/*.csv")
+    lines = file.read_text().splitlines()
+    assert [line.split(",")[0] for line in lines] == ['"Product"', *[f'"p{i}"' for i in range(1, 101)]]
+
+
 def _staging(spark):
     schema = (
         "file_name string, rec_no long, product string, search_keywords string, name string, price string, "
