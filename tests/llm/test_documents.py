@@ -91,6 +91,19 @@ def test_similar_lines_in_split_buckets(spark, monkeypatch):
     assert {(r.line_id, r.group) for r in found} == {(i, 0) for i in range(20)} and len(found) == 20
 
 
+@pytest.mark.parametrize("sent", [0, 1_000])
+def test_similar_lines_in_pairs_and_crowds(spark, monkeypatch, sent):
+    """Made-up lines: one alone, two alike and five alike, with the buckets shuffled or sent."""
+    monkeypatch.setattr(lines, "SENT_BUCKETS", sent)
+    rows, groups = [(0, prose(40, 40))], set()
+    for size in (2, 5):
+        first = len(rows)
+        rows += [(first + i, f"{prose(40 + size, 40)} {i}") for i in range(size)]
+        groups |= {(first + i, first) for i in range(size)}
+    found = lines.similar_lines(spark.createDataFrame(rows, "line_id long, line string")).collect()
+    assert sorted((r.line_id, r.group) for r in found) == sorted(groups)
+
+
 def test_near_duplicates(docs, texts):
     prints = [simhash.fingerprint(t) for t in encoded(texts)]
     group = list(range(len(texts)))
