@@ -43,3 +43,18 @@ def test_a_style_is_sorted_once_for_all_requests(spark, shared_style, monkeypatc
     found = extract.extract_staging(*shared_style).collect()
     assert sorted_rows == [21]
     assert sorted((r.request_id, r.seq) for r in found) == [(r, seq) for r in range(30) for seq in range(1, 22)]
+
+
+def test_files_get_the_text_of_a_style_as_a_whole(spark, shared_style, monkeypatch, tmp_path):
+    write, given = extract.write_staging_lines, []
+
+    def counted(lines, *args, **kwargs):
+        given.append(lines.count())
+        return write(lines, *args, **kwargs)
+
+    monkeypatch.setattr(extract, "write_staging_lines", counted)
+    report = extract.extract_to_files(*shared_style, str(tmp_path)).collect()
+    assert given == [30]
+    assert sorted(map(tuple, report)) == [(r, 1, 20) for r in range(30)]
+    texts = {file.read_text() for file in tmp_path.glob("run=*/content=files/*/*.csv")}
+    assert len(texts) == 1 and len(texts.pop().splitlines()) == 22
