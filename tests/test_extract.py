@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from skuflow import jobs
-from skuflow.plans import extract
+from skuflow.plans import extract, publish
+from skuflow.plans.importer import build_import
 from skuflow.sources.tables import SCHEMAS
 from tests.compare import assert_same
 
@@ -58,3 +59,48 @@ def test_files_get_the_text_of_a_style_as_a_whole(spark, shared_style, monkeypat
     assert sorted(map(tuple, report)) == [(r, 1, 20) for r in range(30)]
     texts = {file.read_text() for file in tmp_path.glob("run=*/content=files/*/*.csv")}
     assert len(texts) == 1 and len(texts.pop().splitlines()) == 22
+
+
+def test_import_rows_of_a_style_are_made_once_for_all_requests(spark, shared_style, monkeypatch):
+    profiles = spark.createDataFrame([], SCHEMAS["shipping_profiles"])
+    build, given = publish.build_import, []
+
+    def counted(staging, *args, **kwargs):
+        given.append(staging.count())
+        return build(staging, *args, **kwargs)
+
+    monkeypatch.setattr(publish, "build_import", counted)
+    found = publish.publish_catalog(*shared_style, profiles).collect()
+    assert given == [21]
+    assert sorted((r.request_id, r.pos, r.rec_no) for r in found) == [(r, n, n + 1) for r in range(30) for n in range(1, 22)]
+
+
+def test_published_rows_of_styles_with_several_brands(spark, monkeypatch):
+    """Made-up styles whose brands follow each other in some requests and are apart in others."""
+    monkeypatch.setattr(extract, "PART_ROWS", 2)
+    monkeypatch.setattr(extract, "SLICE_ROWS", 3)
+    tickets = [
+        # style, brand, barcode, price
+        ("A", "b1", "1", 5), ("A", "b3", None, 6), ("a", "b3", "2", 7), ("a", "b4", "3", 5), ("A", "b4", "4", 6),
+        ("B", "b2", "5", 5), ("B", "b2", None, 6), ("C", "b1", "6", 5), ("C", "b3", "7", 5), ("D", "b5", "8", 5),
+    ]
+    rows = [
+        (1, sku, 1, style, "thing", price, "t", "of1", "of2", "of6", brand, code, "M", "red", "")
+        for sku, (style, brand, code, price) in enumerate(tickets)
+    ]
+    tables = (
+        spark.createDataFrame(rows, SCHEMAS["pos_tickets"].replace("decimal(18,2)", "int")),
+        spark.createDataFrame([(1, "A", "thing", "N")], SCHEMAS["pos_styles"]),
+        spark.createDataFrame([(0, 1, "upc")], SCHEMAS["sku_lookups"]),
+    )
+    wanted = ["A", "AB", "AC", "ABC", "B", "BD", "C", "CB", "CD", "AD", "D", "ABD"]
+    keys = spark.createDataFrame(
+        [(r, n, "style", k) for r, styles in enumerate(wanted) for n, k in enumerate(styles)], SCHEMAS["request_keys"]
+    )
+    profiles = spark.createDataFrame([], SCHEMAS["shipping_profiles"])
+    found = publish.publish_catalog(*tables, keys, profiles)
+    files = publish.staging_as_files(extract.extract_staging(*tables, keys))
+    expected = build_import(files, profiles).withColumnRenamed("file_name", "request_id")
+    found, expected = ([tuple(map(str, r)) for r in df.select(*found.columns).collect()] for df in (found, expected))
+    assert sorted(found) == sorted(expected)
+    assert {wanted[int(r[0])] for r in found} == {"A", "AB", "AD", "ABD", "B", "BD", "C", "CD", "D"}
