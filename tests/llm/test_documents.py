@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from skuflow.llm import curve_shards, exact, lines, neighbours, packing, quality, simhash, substrings
 from skuflow.llm.words import encoded
-from skuflow.session import fresh_dir
+from skuflow.session import Workspace, fresh_dir
 
 SCHEMA = "doc_id long, text string, source string, component_id string, n_removed string"
 
@@ -104,6 +104,21 @@ def test_similar_lines_in_pairs_and_crowds(spark, monkeypatch, sent):
     assert sorted((r.line_id, r.group) for r in found) == sorted(groups)
 
 
+def test_lines_are_compared_by_spark_alone(spark, monkeypatch):
+    """Made-up lines, two of them alike: no step hands its rows to a Python worker."""
+    plans, write = [], Workspace.table
+
+    def table(work, df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(work, df, name)
+
+    monkeypatch.setattr(Workspace, "table", table)
+    rows = [(0, prose(50, 40)), (1, f"{prose(51, 40)} 1"), (2, f"{prose(51, 40)} 2")]
+    found = lines.similar_lines(spark.createDataFrame(rows, "line_id long, line string")).collect()
+    assert {(r.line_id, r.group) for r in found} == {(1, 1), (2, 1)}
+    assert plans and not [plan for plan in plans for step in ("InPandas", "InArrow", "EvalPython") if step in plan]
+
+
 def test_near_duplicates(docs, texts):
     prints = [simhash.fingerprint(t) for t in encoded(texts)]
     group = list(range(len(texts)))
